@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from airlake.schemas import AQI_EMPTY, AQI_LABELS, KEY_NULL_SENTINEL
 
-# Landed file names: readings_<location>_<window_start>-<window_end>.parquet.
-# The location is greedy, so names holding '_' or '-' keep them.
-LANDED_FILE_PATTERN = r"^readings_(.*)_([0-9]+)-([0-9]+)\.parquet$"
+# Landed file names are readings_<location>_<window_start>-<window_end>.parquet;
+# the location may itself hold '_' or '-'.
 
 # Epoch seconds that timestamp_seconds can represent (years 1 to 9999).
 _MIN_EPOCH = -62135596800
@@ -24,19 +23,39 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _landed_name_ok(name: Column) -> Column:
+    return name.startswith("readings_") & name.endswith(".parquet") & name.contains("_")
+
+
+def _after_last_underscore(name: Column) -> Column:
+    return F.substring_index(name, "_", -1)
+
+
 def file_location(source_file: Column | str) -> Column:
-    """Site name from a landed file name, or null if the name is not a landed file."""
-    return F.nullif(F.regexp_extract(_col(source_file), LANDED_FILE_PATTERN, 1), F.lit(""))
+    """Site name from a landed file name: the text between 'readings_' and the
+    last '_'.  Null when the name is not a landed file name.
+
+    Plain substring arithmetic instead of a regular expression: this runs on
+    every raw row."""
+    name = _col(source_file)
+    tail = _after_last_underscore(name)
+    n = F.length(name) - F.length(tail) - F.lit(10)
+    loc = F.substring(name, F.lit(10), n)
+    return F.when(_landed_name_ok(name) & (n > 0), loc)
 
 
 def file_window_start(source_file: Column | str) -> Column:
-    """Start of the fetch window from a landed file name."""
-    return F.regexp_extract(_col(source_file), LANDED_FILE_PATTERN, 2).try_cast("bigint")
+    """Start of the fetch window: the integer between the last '_' and the '-' after it."""
+    name = _col(source_file)
+    start = F.substring_index(_after_last_underscore(name), "-", 1)
+    return F.when(_landed_name_ok(name), start.try_cast("bigint"))
 
 
 def file_ingest_end(source_file: Column | str) -> Column:
-    """End of the fetch window (the batch) from a landed file name."""
-    return F.regexp_extract(_col(source_file), LANDED_FILE_PATTERN, 3).try_cast("bigint")
+    """End of the fetch window (the batch): the integer after the last '-' before '.parquet'."""
+    name = _col(source_file)
+    stem = F.substring(name, F.lit(1), F.length(name) - F.lit(8))
+    return F.when(_landed_name_ok(name), F.substring_index(stem, "-", -1).try_cast("bigint"))
 
 
 def integer_text(text: Column | str) -> Column:

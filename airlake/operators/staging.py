@@ -48,17 +48,18 @@ def drop_null_keys(raw: DataFrame) -> DataFrame:
     )
 
 
-def preference(ingest_end: Column, aqi: Column, pollutants: Sequence[Column]) -> list[Column]:
+def preference(ingest_end: Column, aqi: Column) -> list[Column]:
     """Sort fields of the version preference: newest batch, then smallest aqi and
-    pollutant values, nulls last.  A struct of these compares in that order."""
+    pollutant values, nulls last.  A struct of these compares in that order.
+    The pollutant fields carry the values themselves, named after them."""
     fields = [
         ingest_end.isNull().alias("_ie_null"),
-        (-ingest_end).alias("_ie"),
+        (-ingest_end).alias("_neg_ie"),
         aqi.isNull().alias("_aqi_null"),
         aqi.alias("_aqi"),
     ]
-    for i, p in enumerate(pollutants):
-        fields += [p.isNull().alias(f"_p{i}_null"), p.alias(f"_p{i}")]
+    for p in POLLUTANTS:
+        fields += [F.col(p).isNull().alias(f"_{p}_null"), F.col(p).alias(p)]
     return fields
 
 
@@ -71,17 +72,26 @@ def keep_preferred(
 ) -> DataFrame:
     """One row per key: the version ranking first by `preference`.
 
-    `payload` columns are carried in the struct after the sort fields, so
-    ties on the sort fields resolve deterministically too.
+    Output columns are the key, `ingest_end`, the pollutants and `payload`
+    (carried in the struct after the sort fields, so ties resolve
+    deterministically too).
+
+    Reading keys are nearly unique, so a map-side partial aggregate would
+    barely shrink the shuffle yet cost a full sort of the input.  The rows
+    are hash-partitioned on the key first; the sort and both aggregate
+    phases then run once, after the shuffle, across all tasks.
     """
-    pollutants = [F.col(p) for p in POLLUTANTS]
+    extra = [c for c in payload if c not in POLLUTANTS and c != ingest_end]
     best = F.min(
-        F.struct(
-            *preference(F.col(ingest_end), aqi, pollutants),
-            *[F.col(c).alias(c) for c in payload],
-        )
+        F.struct(*preference(F.col(ingest_end), aqi), *[F.col(c).alias(c) for c in extra])
     ).alias("_best")
-    return df.groupBy(*key).agg(best).select(*key, *[F.col(f"_best.{c}").alias(c) for c in payload])
+    out = df.repartition(*key).groupBy(*key).agg(best)
+    return out.select(
+        *key,
+        (-F.col("_best._neg_ie")).alias(ingest_end),
+        *[F.col(f"_best.{p}").alias(p) for p in POLLUTANTS],
+        *[F.col(f"_best.{c}").alias(c) for c in extra],
+    )
 
 
 def dedup_readings(raw: DataFrame) -> DataFrame:

@@ -85,9 +85,7 @@ def route_by_filename(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _land(resp: DataFrame, landing_dir: str) -> DataFrame:
-    flat = responses.response_flatten(resp)
-    starts = resp.select("request_id", "window_start")
-    landing.write_landing(landing.landed_rows(flat, starts), landing_dir)
+    landing.write_landing(landing.landed_rows(resp), landing_dir)
     return landing.read_landing(resp.sparkSession, landing_dir)
 
 
