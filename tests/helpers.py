@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -63,7 +63,12 @@ def duck_rows(con, sql: str) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    def part(x):
+        if isinstance(x, float):
+            x = round(x, 3)
+        return (x is None, str(type(x)), x if x is not None else 0)
+
+    return tuple(part(x) for x in row)
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-6):
