@@ -16,6 +16,7 @@ batches arrive in, so merging a batch twice changes nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,32 +72,42 @@ def build_fact(staged: DataFrame, path: str) -> DataFrame:
 
 
 def _touched(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored rows in the day partitions that the new rows touch."""
-    days = new.select("day").distinct()
-    n = days.count()
-    if n <= MAX_LISTED_DAYS:
-        listed = [r["day"] for r in days.collect()]
-        present = [d for d in listed if d is not None]
-        cond = F.col("day").isin(present) if present else F.lit(False)
-        if len(present) < len(listed):
-            cond = cond | F.col("day").isNull()
-        return stored.where(cond)
-    return stored.join(days, stored["day"].eqNullSafe(days["day"]), "left_semi")
+    """Stored rows in the day partitions that the new rows touch.
+
+    Touched days are listed on the driver (at most MAX_LISTED_DAYS, one value
+    per calendar day), so the filter prunes partitions at planning time;
+    beyond that the old rows are selected with a semi-join instead."""
+    listed = [r["day"] for r in new.select("day").distinct().limit(MAX_LISTED_DAYS + 1).collect()]
+    if len(listed) > MAX_LISTED_DAYS:
+        days = new.select("day").distinct()
+        return stored.join(days, stored["day"].eqNullSafe(days["day"]), "left_semi")
+    present = [d for d in listed if d is not None]
+    cond = F.col("day").isin(present) if present else F.lit(False)
+    if len(present) < len(listed):
+        cond = cond | F.col("day").isNull()
+    return stored.where(cond)
 
 
 def merge_into_fact(new_staged: DataFrame, path: str) -> DataFrame:
     """Upserts staged rows (with `ingest_end`) into the fact table at `path`,
-    creating it on the first run.  Only the touched day partitions are rewritten."""
+    creating it on the first run.  Only the touched day partitions are rewritten.
+
+    The new rows are used twice (to list touched days and in the merge), so
+    they are persisted for the duration of the merge; a lost executor's
+    blocks are recomputed from lineage."""
     spark = new_staged.sparkSession
-    new = with_day(new_staged).select(*_STORED_COLUMNS)
     if not fact_exists(spark, path):
         return build_fact(new_staged, path)
-    old = _touched(read_fact(spark, path), new)
-    payload = [c for c in _STORED_COLUMNS if c != "measurementid"]
-    merged = keep_preferred(
-        old.unionByName(new), ["measurementid"], "ingest_end", F.col("aqi"), payload
-    )
-    _write(merged, path, dynamic=True)
+    new = with_day(new_staged).select(*_STORED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        old = _touched(read_fact(spark, path), new)
+        payload = [c for c in _STORED_COLUMNS if c != "measurementid"]
+        merged = keep_preferred(
+            old.unionByName(new), ["measurementid"], "ingest_end", F.col("aqi"), payload
+        )
+        _write(merged, path, dynamic=True)
+    finally:
+        new.unpersist()
     return read_fact(spark, path)
 
 
