@@ -34,6 +34,15 @@ from airlake.schemas import POLLUTANTS, STAGED_COLUMNS
 RAW_KEY = ["location", "lon", "lat", "time"]
 
 
+def union_locations(frames: Sequence[DataFrame]) -> DataFrame:
+    """Concatenates raw or staged tables of any number of sources by column
+    name, keeping duplicates."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def with_batch(raw: DataFrame) -> DataFrame:
     """Adds `location` and `ingest_end`, parsed from the landed file name."""
     return raw.withColumn("location", file_location("source_file")).withColumn(

@@ -16,6 +16,14 @@ from airlake.functions import trimmed
 from airlake.schemas import DEFAULT_START_EPOCH
 
 
+def read_catalog_csv(spark, path: str) -> DataFrame:
+    """Reads a hand-kept catalog file (header `Location,Latitude,Longitude`,
+    any line endings) with an explicit schema, into the catalog table's columns."""
+    from airlake.schemas import LOCATIONS_SCHEMA
+
+    return spark.read.csv(path, header=True, schema=LOCATIONS_SCHEMA, enforceSchema=True)
+
+
 def location_catalog(locations: DataFrame) -> DataFrame:
     """One row per distinct trimmed site name with its number of catalog entries.
     Coordinates come from a single entry (the smallest), so they stay paired."""
