@@ -60,17 +60,27 @@ def raw_batch_audit(raw: DataFrame) -> DataFrame:
 
 def raw_duplicates(raw: DataFrame) -> DataFrame:
     """Raw reading keys delivered more than once: copies, batches, files, and
-    whether the copies disagree on the index or any pollutant (nulls equal)."""
+    whether the copies disagree on the index or any pollutant (nulls equal).
+
+    Duplicated keys are found first with a plain count per key (a hash
+    aggregate with map-side combining); only the rows of those keys go
+    through the distinct counts and the version comparison."""
     keyed = raw.where(F.col("lon").isNotNull() & F.col("lat").isNotNull() & F.col("time").isNotNull())
+    keyed = keyed.withColumn("location", file_location("source_file"))
+    key = ["location", "lon", "lat", "time"]
+    repeated = (
+        keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    )
+    rows = keyed.join(repeated.select(*key), [keyed[c].eqNullSafe(repeated[c]) for c in key], "left_semi")
     values = F.struct("aqi", *POLLUTANTS)
-    out = keyed.groupBy(file_location("source_file").alias("location"), "lon", "lat", "time").agg(
+    out = rows.groupBy(*key).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(file_ingest_end("source_file")).alias("batches"),
         F.count_distinct("source_file").alias("files"),
         F.min(values).alias("_lo"),
         F.max(values).alias("_hi"),
     )
-    return out.where(F.col("copies") > 1).select(
+    return out.select(
         "location", "lon", "lat", "time", "copies", "batches", "files",
         (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting"),
     )
