@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from airlake.operators import staging
 from airlake.plans.store import replace_table
-from airlake.schemas import CURSOR_SCHEMA
 from airlake.session import run_dir
 from airlake.sources import catalog, landing, responses
 from airlake.sources.tables import (

@@ -11,9 +11,8 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from airlake.functions import file_location, integer_text, epoch_to_timestamp
+from airlake.functions import file_location, integer_text
 from airlake.operators import daily, profiles, staging, yoy
 from airlake.plans.store import replace_table
 from airlake.schemas import DAILY_POLLUTANTS, POLLUTANTS

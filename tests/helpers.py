@@ -7,7 +7,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T

@@ -35,6 +35,6 @@ def test_views_and_sql_function(spark, sf0001):
 def test_catalog_csv_with_mixed_line_endings(spark, scratch):
     path = os.path.join(scratch, "location_list.csv")
     with open(path, "wb") as f:
-        f.write(b"Location,Latitude,Longitude\r\nFinchley,51.6,-0.19\r\nWood_Green,51.59,-0.11\n")
+        f.write(b"Location,Latitude,Longitude\r\nAshby Vale,51.6,-0.19\r\nElm_Row,51.59,-0.11\n")
     rows = {r["location"]: r for r in catalog.read_catalog_csv(spark, path).collect()}
-    assert set(rows) == {"Finchley", "Wood_Green"} and rows["Wood_Green"]["longitude"] == -0.11
+    assert set(rows) == {"Ashby Vale", "Elm_Row"} and rows["Elm_Row"]["longitude"] == -0.11

@@ -4,8 +4,6 @@ import collections
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from airlake.operators import staging
 from airlake.plans import ingestion, reports
 from airlake.schemas import CURSOR_SCHEMA, POLLUTANTS, RESPONSES_SCHEMA
