@@ -6,9 +6,10 @@ keeps one row per key, preferring the newest batch and then the smallest
 values, so the result does not depend on arrival order or partitioning.
 
 Deduplication is a grouped aggregate taking the minimum of a preference
-struct.  That gives a map-side partial aggregate before the shuffle, and
-the grouping key (site, coordinates, time) is fine-grained, so a site
-holding a large share of the rows is spread over all tasks.
+struct.  That gives a map-side partial aggregate before the shuffle, so
+repeated copies of a key are combined early, and the grouping key (site,
+coordinates, time) is fine-grained, so a site holding a large share of the
+rows is spread over all tasks.
 """
 
 from __future__ import annotations
@@ -85,16 +86,16 @@ def keep_preferred(
     (carried in the struct after the sort fields, so ties resolve
     deterministically too).
 
-    Reading keys are nearly unique, so a map-side partial aggregate would
-    barely shrink the shuffle yet cost a full sort of the input.  The rows
-    are hash-partitioned on the key first; the sort and both aggregate
-    phases then run once, after the shuffle, across all tasks.
+    The aggregate is partial on the map side: copies of a key (a file
+    appended many times, a window boundary re-fetched on every run) are
+    combined before the shuffle, so even a key holding a large share of the
+    rows reaches one reducer as a few pre-combined rows.
     """
     extra = [c for c in payload if c not in POLLUTANTS and c != ingest_end]
     best = F.min(
         F.struct(*preference(F.col(ingest_end), aqi), *[F.col(c).alias(c) for c in extra])
     ).alias("_best")
-    out = df.repartition(*key).groupBy(*key).agg(best)
+    out = df.groupBy(*key).agg(best)
     return out.select(
         *key,
         (-F.col("_best._neg_ie")).alias(ingest_end),
