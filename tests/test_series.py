@@ -76,3 +76,10 @@ def test_threshold_episodes_cross_midnight(spark):
         for r in series.threshold_alerts(df, {"pm2_5": 25.0}).collect()
     )
     assert [(n, p) for _, n, p in out] == [(3, 40.0), (1, 26.0)]
+
+
+def test_episodes_do_not_depend_on_bucket_size(spark, sf0001):
+    staged = reports.stage_readings(spark, sf0001)
+    by_day = series.threshold_alerts(staged).collect()
+    by_hour = series.threshold_alerts(staged, bucket_seconds=3600).collect()
+    assert sorted(map(tuple, by_day)) == sorted(map(tuple, by_hour))
