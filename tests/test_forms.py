@@ -38,3 +38,28 @@ def test_catalog_csv_with_mixed_line_endings(spark, scratch):
         f.write(b"Location,Latitude,Longitude\r\nAshby Vale,51.6,-0.19\r\nElm_Row,51.59,-0.11\n")
     rows = {r["location"]: r for r in catalog.read_catalog_csv(spark, path).collect()}
     assert set(rows) == {"Ashby Vale", "Elm_Row"} and rows["Elm_Row"]["longitude"] == -0.11
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
+    def run():
+        staged = reports.stage_readings(spark, sf0001)
+        out = {}
+        for name, df in [
+            ("daily", reports.daily_pollution_all(spark, sf0001)),
+            ("hourly", reports.hourly_profile(spark, sf0001)),
+            ("yoy", yoy.yoy_pct_change(staged)),
+            ("complete", reports.day_completeness(spark, sf0001)),
+        ]:
+            out[name] = sorted(map(repr, df.collect()))
+        return out
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for name in ("daily", "hourly", "complete", "yoy"):
+        assert utc[name] == other[name], name
