@@ -1,7 +1,7 @@
 WITH ok AS (
     SELECT request_id, location, window_start, window_end AS ingest_end,
-        NULLIF(regexp_extract(regexp_extract(body, '"coord"\s*:\s*\{([^{}]*)\}', 1), '"lon"\s*:\s*"?([^",\s}]+)"?', 1), '') AS lon,
-        NULLIF(regexp_extract(regexp_extract(body, '"coord"\s*:\s*\{([^{}]*)\}', 1), '"lat"\s*:\s*"?([^",\s}]+)"?', 1), '') AS lat,
+        NULLIF(NULLIF(regexp_extract(regexp_extract(body, '"coord"\s*:\s*\{([^{}]*)\}', 1), '"lon"\s*:\s*"?([^",\s}]+)"?', 1), ''), 'null') AS lon,
+        NULLIF(NULLIF(regexp_extract(regexp_extract(body, '"coord"\s*:\s*\{([^{}]*)\}', 1), '"lat"\s*:\s*"?([^",\s}]+)"?', 1), ''), 'null') AS lat,
         body
     FROM api_responses
     WHERE http_status = 200 AND coalesce(json_valid(body), false) AND json_type(body, '$.list') = 'ARRAY'

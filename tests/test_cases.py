@@ -104,14 +104,16 @@ def test_response_statuses_and_exact_coordinates(spark):
     element = {"main": {"aqi": 2}, "components": {p: 0.5 for p in POLLUTANTS}, "dt": 150}
     good = '{"list":[' + json.dumps(element) + '],"coord":{"lat":51.50,"lon":-0.0005}}'
     quoted = '{"coord":{"lon":1.25,"lat":"52.0"},"list":[{"dt":"160","main":{"aqi":"3"},"components":{"co":"7.5"}}]}'
+    no_coord = '{"coord":{"lon":null,"lat":51.5},"list":[' + json.dumps(element) + ']}'
     bodies = [(200, good), (200, quoted), (200, '{"list":[]}'), (200, '{"coord":{}}'), (200, "not json"),
-              (500, '{"cod":500,"message":"x"}'), (None, None)]
+              (500, '{"cod":500,"message":"x"}'), (None, None), (200, no_coord)]
     resp = _responses(spark, bodies)
     status = {r["request_id"]: (r["status"], r["n_rows"]) for r in responses.ingest_audit(resp).collect()}
     assert status == {0: ("ok", 1), 1: ("ok", 1), 2: ("empty", 0), 3: ("no_data", 0), 4: ("no_data", 0),
-                      5: ("error", 0), 6: ("error", 0)}
+                      5: ("error", 0), 6: ("error", 0), 7: ("ok", 1)}
     flat = {r["request_id"]: r for r in responses.response_flatten(resp).collect()}
-    assert set(flat) == {0, 1}
+    assert set(flat) == {0, 1, 7}
+    assert flat[7]["lon"] is None and flat[7]["lat"] == "51.5"
     assert (flat[0]["lon"], flat[0]["lat"], flat[0]["aqi"], flat[0]["time"]) == ("-0.0005", "51.50", "2", "150")
     assert (flat[1]["lat"], flat[1]["aqi"], flat[1]["co"], flat[1]["no"]) == ("52.0", "3", 7.5, None)
     checks = {r["request_id"]: r for r in responses.response_validation(resp).collect()}
