@@ -17,10 +17,11 @@ def _text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def load(name: str) -> str:
-    """The complete SQL text of `name`.sql with its shared definitions expanded."""
+def expand(text: str) -> str:
+    """SQL text with every `-- with: NAME` line replaced by the shared
+    definition NAME (for example the staged readings)."""
     lines = []
-    for line in _text(name).splitlines():
+    for line in text.splitlines():
         if line.startswith(_INCLUDE):
             lines.append(_text("_" + line[len(_INCLUDE):].strip()).rstrip())
         else:
@@ -28,6 +29,11 @@ def load(name: str) -> str:
     return "\n".join(lines)
 
 
+def load(name: str) -> str:
+    """The complete SQL text of `name`.sql with its shared definitions expanded."""
+    return expand(_text(name))
+
+
 def names() -> list[str]:
     """Names of the jobs that have reference SQL."""
     return sorted(
