@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlake.llm import bpe, mixing, quality, resharding, warc
+from airlake.llm import bpe, language, mixing, passages, privacy, quality, resharding, similarity, vectors, warc
 from airlake.session import run_dir
 
 
@@ -79,3 +79,42 @@ def encoded_documents(spark: SparkSession, folder: str, ranks_file: str | None =
     return docs.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), _sha256(F.col("ids")).alias("ids_sha256"), _sha256(F.col("data")).alias("decoded_sha256")
     )
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages of 13 words or more that a document with a smaller id holds."""
+    docs = passages.remove_repeats(_table(spark, folder, "documents"))
+    return docs.select("doc_id", "n_words", "n_removed", _sha256(F.col("text")).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest id among those it is linked with by near-equal wording."""
+    return similarity.near_duplicates(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 vectors with the largest inner products for every fiftieth, in units of 1/256."""
+    rows = _table(spark, folder, "embeddings")
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    scaled = F.when(finite, F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))))
+    return vectors.nearest(rows.withColumn("vector", scaled), F.col("vec_id") % 50 == 0, 5)
+
+
+def sanitised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data and terms that reveal it.
+
+    spans lists kind:start:end; base_sha256 is a digest of those found by form
+    alone, and the n_ columns count them.
+    """
+    docs = privacy.sanitise(_table(spark, folder, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of = lambda kinds: F.filter("spans", lambda s: s["kind"].isin(kinds))
+    counts = [F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in privacy.KINDS]
+    return docs.select("doc_id", *counts, _sha256(listed(of(privacy.KINDS))).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to a model that learns from six sevenths of them, chosen by a checksum of their ids."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    docs = language.score(_table(spark, folder, "documents"), ~held_out)
+    return docs.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -63,7 +63,7 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float = 1.0, m
 def mix(
     docs: DataFrame, weights: list[float], share: float = 1.0, most: float = 3.0, seed: int = 0,
     source: str = "source", text: str = "text", key: str = "doc_id",
-) -> DataFrame:
+) -> DataFrame:
     """One row per document: key, size, source, source_size, target and the words `taken`.
 
     A size is the number of words in the whole text, 0 for null.  Each source's

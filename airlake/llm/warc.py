@@ -79,7 +79,7 @@ def write_captures(pages: DataFrame, path: str, date: str, least_bytes: int = 0)
          line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
          F.when(again, line("WARC-Refers-To", _urn("capture", "holder")))],
         http,
-    )
+    )
     request = _record(
         "request",
         [line("WARC-Record-ID", _urn("request", "page_id")), *common, line("WARC-Concurrent-To", capture), line("Content-Type", F.lit("application/http; msgtype=request"))],

@@ -119,3 +119,27 @@ def gram_rows(first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     text = np.repeat(np.arange(len(room)), room)
     shift = np.cumsum(room) - room
     return text, np.arange(len(text)) - np.repeat(shift, room) + np.repeat(first[:-1], room)
+
+
+def joined(data: np.ndarray, words: Words, keep: np.ndarray) -> pa.StringArray:
+    """Each text's kept words, joined by one space."""
+    start, size = words.start[keep], words.end[keep] - words.start[keep] + 1
+    ends = np.cumsum(size)
+    padded = np.append(data, np.uint8(32))
+    out = padded[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - size), size)]
+    out[ends - 1] = 32
+    kept = np.concatenate([[0], np.cumsum(keep)])[words.first]
+    to = np.concatenate([[0], ends])[kept]
+    full = np.diff(to) > 0
+    out = np.delete(out, to[1:][full] - 1)
+    to -= np.concatenate([[0], np.cumsum(full)])
+    return pa.StringArray.from_buffers(len(full), pa.py_buffer(to.astype(np.int32)), pa.py_buffer(out))
+
+
+def distinct_rows(text: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of text number and key, ordered by text and then key."""
+    order = np.lexsort((keys, text))
+    text, keys = text[order], keys[order]
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (keys[1:] != keys[:-1])
+    return text[new], keys[new]
