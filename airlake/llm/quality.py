@@ -5,6 +5,8 @@ Everything here is made of built-in functions; no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +25,14 @@ def repeated_words(words: Column, n: int = 3) -> Column:
     brings equal windows together; neighbours count only if their words agree.
     """
     mask = (1 << PLACE_BITS) - 1
-    last = F.size(words) - n
-    places = F.when(last > 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-    pack = lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(n)]).bitwiseAND(F.lit(~mask)).bitwiseOR(i.cast("long"))
-    ordered = F.array_sort(F.transform(places, pack))
 
-    def repeats(ordered: Column) -> Column:
+    def packed(words: Column) -> Column:
+        last = F.size(words) - n
+        places = F.when(last > 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+        window = lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(n)])
+        return F.array_sort(F.transform(places, lambda i: window(i).bitwiseAND(F.lit(~mask)).bitwiseOR(i.cast("long"))))
+
+    def repeats(words: Column, ordered: Column) -> Column:
         place = lambda x: x.bitwiseAND(F.lit(mask)).cast("int")
         window = lambda x: F.slice(words, place(x) + 1, n)
         same = lambda x, y: F.coalesce((F.shiftright(x, PLACE_BITS) == F.shiftright(y, PLACE_BITS)) & (window(x) == window(y)), F.lit(False))
@@ -43,9 +47,16 @@ def repeated_words(words: Column, n: int = 3) -> Column:
             lambda a: a["sum"].cast("long"),
         )
 
-    # transform over one element names a value, so that it is worked out once.
-    once = lambda value, then: F.get(F.transform(F.array(value), then), F.lit(0))
-    return once(ordered, lambda o: covered(repeats(o)))
+    return once(words, lambda w: once(packed(w), lambda ordered: covered(repeats(w, ordered))))
+
+
+def once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """then(value), with value worked out a single time, however often `then` and its lambdas name it.
+
+    A plain column won't do: the optimiser may copy its expression to each place
+    where it is named, and so into loops.
+    """
+    return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
 def word_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
