@@ -15,7 +15,7 @@ from airlake.llm.storage import stored
 
 #: Bits of a packed window that hold its position: no array of strings has more elements.
 PLACE_BITS = 27
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]+"
 
 
 def repeated_words(words: Column, n: int = 3) -> Column:
@@ -30,14 +30,14 @@ def repeated_words(words: Column, n: int = 3) -> Column:
         last = F.size(words) - n
         places = F.when(last > 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
         window = lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(n)])
-        return F.array_sort(F.transform(places, lambda i: window(i).bitwiseAND(F.lit(~mask)).bitwiseOR(i.cast("long"))))
+        return F.sort_array(F.transform(places, lambda i: window(i).bitwiseAND(F.lit(~mask)).bitwiseOR(i.cast("long"))))
 
     def repeats(words: Column, ordered: Column) -> Column:
         place = lambda x: x.bitwiseAND(F.lit(mask)).cast("int")
         window = lambda x: F.slice(words, place(x) + 1, n)
         same = lambda x, y: F.coalesce((F.shiftright(x, PLACE_BITS) == F.shiftright(y, PLACE_BITS)) & (window(x) == window(y)), F.lit(False))
         found = F.filter(ordered, lambda x, i: same(x, F.get(ordered, i - 1)) | same(x, F.get(ordered, i + 1)))
-        return F.array_sort(F.transform(found, place))
+        return F.sort_array(F.transform(found, place))
 
     def covered(starts: Column) -> Column:
         return F.aggregate(
@@ -67,7 +67,7 @@ def word_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda x: F.btrim(x, F.lit(SPACE)) != "")
-    symbols = sum((F.length(whole) - F.length(F.replace(whole, F.lit(c), F.lit(""))) for c in SYMBOLS), F.lit(0))
+    symbols = F.length(whole) - F.length(F.regexp_replace(whole, SYMBOLS, ""))
     docs = docs.withColumns({"_words": split_words(F.col(text)), "_lines": lines, "n_symbols": symbols.cast("long")})
     return docs.withColumns(
         {
@@ -85,8 +85,8 @@ def basic_failure() -> Column:
 
 
 def line_key(line: Column) -> Column:
-    """A hash of a line in lower case, with digits as 0 and single spaces; null for a line without words."""
-    plain = F.btrim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]", "0"), f"[{SPACE}]+", " "))
+    """A hash of a line in lower case, trimmed, with any number as 0; null for a line without words."""
+    plain = F.regexp_replace(F.lower(F.btrim(line, F.lit(SPACE))), "[0-9]+", "0")
     return F.when(plain != "", F.xxhash64(plain))
 
 
