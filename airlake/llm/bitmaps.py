@@ -7,14 +7,14 @@ proportion to how full the bitmap is.  What depends on it must be checked.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: 2**29 bits are 64 MB.
@@ -50,8 +50,26 @@ def pack(keys: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
-def build(packed: DataFrame, least: int = 1) -> Broadcast:
-    """The broadcast bitmap of the keys that pack() was given, or of those it was given at least `least` times.
+class Bitmap:
+    """A broadcast bitmap, compressed on its way: sparse ones are small."""
+
+    _open: dict[int, np.ndarray] = {}
+
+    def __init__(self, spark: SparkSession, bits: np.ndarray):
+        self.key = uuid.uuid4().int
+        self.sent = spark.sparkContext.broadcast(pa.compress(bits, "zstd", asbytes=True))
+
+    @property
+    def value(self) -> np.ndarray:
+        """The bits.  A worker keeps those of the bitmap that it used last."""
+        if self.key not in self._open:
+            self._open.clear()
+            self._open[self.key] = np.frombuffer(pa.decompress(self.sent.value, 1 << (BITS - 3), "zstd"), np.uint8)
+        return self._open[self.key]
+
+
+def build(packed: DataFrame, least: int = 1) -> Bitmap:
+    """The bitmap of the keys that pack() was given, or of those it was given at least `least` times.
 
     Each segment is put together by one task, batch after batch, and comes to
     the driver as a fixed number of bytes.
@@ -68,7 +86,7 @@ def build(packed: DataFrame, least: int = 1) -> Broadcast:
     size = len(whole) >> _PARTS
     for row in packed.groupBy("segment").applyInPandas(unite, "segment int, bits binary").toLocalIterator():
         whole[row.segment * size : (row.segment + 1) * size] = np.frombuffer(row.bits, np.uint8)
-    return packed.sparkSession.sparkContext.broadcast(whole)
+    return Bitmap(packed.sparkSession, whole)
 
 
 def found(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
