@@ -8,14 +8,13 @@ proportion to how full the bitmap is.  What depends on it must be checked.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from typing import Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 #: 2**29 bits are 64 MB.
 BITS = 29
@@ -67,6 +66,10 @@ class Bitmap:
             self._open[self.key] = np.frombuffer(pa.decompress(self.sent.value, 1 << (BITS - 3), "zstd"), np.uint8)
         return self._open[self.key]
 
+    def holds(self, hashes: pa.Array) -> np.ndarray:
+        """Which values of a column of longs are in the bitmap; nulls aren't."""
+        return found(self.value, hashes.fill_null(0).to_numpy().view(np.uint64)) & hashes.is_valid().to_numpy(zero_copy_only=False)
+
 
 def build(packed: DataFrame, least: int = 1) -> Bitmap:
     """The bitmap of the keys that pack() was given, or of those it was given at least `least` times.
@@ -95,20 +98,24 @@ def found(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & np.uint8(1) > 0
 
 
-def member_test(keys: DataFrame) -> Callable[[Column], Column]:
-    """A test on columns that holds for every value of the one column of keys, and by chance for a few others.
+def members(hashes: DataFrame) -> Bitmap:
+    """The bitmap of a one-column table of 64-bit hashes.
 
-    It spares most rows without a partner the way to a join; nulls never pass.
+    With it, most rows that have no partner are spared the way to a join.
     """
 
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             yield batch.column(0).to_numpy().view(np.uint64)
 
-    bits = build(keys.select(F.xxhash64(keys.columns[0])).mapInArrow(lambda batches: pack(hashes(batches)), SCHEMA))
+    return build(hashes.mapInArrow(lambda batches: pack(keys(batches)), SCHEMA))
+
 
-    @F.pandas_udf("boolean")
-    def test(keys):
-        return pd.Series(found(bits.value, keys.to_numpy().view(np.uint64)))
+def matching(df: DataFrame, column: str, bits: Bitmap, wanted: bool = True) -> DataFrame:
+    """Rows whose hash in `column` is in the bitmap, or isn't; nulls aren't."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(bits.holds(batch.column(column)) == wanted))
 
-    return lambda column: column.isNotNull() & test(F.xxhash64(column))
+    return df.mapInArrow(run, df.schema)

@@ -58,10 +58,13 @@ def repeated_windows(docs: DataFrame, least: int) -> DataFrame:
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, _, found in _blocks(batches):
-            hit = bitmaps.found(shared.value, words.grams(found.hashes, block))
-            before = np.concatenate([[0], np.cumsum(hit)])
             text, at, keys = _pairs(found.first, found.hashes, least)
-            near = before[at + least - block + 1] > before[at]
+            # A repeated window also covers a block of this document, which the other one must hold.
+            own = at + (found.first[text] - at) % block
+            hit = np.zeros(len(found.hashes), bool)
+            blocks = np.unique(own)
+            hit[blocks] = bitmaps.found(shared.value, words.grams(found.hashes, block)[blocks]) if len(blocks) else False
+            near = hit[own]
             text, keys = words.distinct_rows(text[near], keys[near])
             yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(text)), pa.array(keys.view(np.int64))], ["key", "window"])
 
@@ -85,7 +88,7 @@ def remove_repeats(docs: DataFrame, least: int = 13, text: str = "text", key: st
     repeats = stored(repeated_windows(docs.where("key is not null"), least).groupBy("key").agg(F.collect_list("window").alias("windows")), "repeats")
 
     # Only texts that lose something, and a few by chance, are moved to meet their repeats.
-    may_repeat = bitmaps.member_test(repeats.select("key"))
+    touched = bitmaps.members(repeats.select(F.xxhash64("key")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, found in _blocks(batches):
@@ -103,9 +106,11 @@ def remove_repeats(docs: DataFrame, least: int = 13, text: str = "text", key: st
                 [part.column("key"), words.joined(data, found, keep), pa.array(found.counts()), pa.array(found.counts() - left)], ["key", "text", "n_words", "n_removed"]
             )
 
-    marked = docs.withColumn("touched", may_repeat(F.col("key")))
-    none = F.lit(None).cast("array<long>").alias("windows")
-    alone = marked.where("not touched").select("key", "text", none)
-    met = marked.where("touched").select("key", "text").join(repeats, "key", "left")
+    def cut_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return cut(batch.filter(pa.array(~touched.holds(batch.column("hash")))) for batch in batches)
+
+    hashed = docs.withColumn("hash", F.when(F.col("key").isNotNull(), F.xxhash64("key")))
     schema = docs.select("key", "text", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
-    return alone.unionByName(met).mapInArrow(cut, schema).withColumnRenamed("key", key).withColumnRenamed("text", text)
+    alone = hashed.withColumn("windows", F.lit(None).cast("array<long>")).mapInArrow(cut_alone, schema)
+    met = bitmaps.matching(hashed, "hash", touched).select("key", "text").join(repeats, "key", "left").mapInArrow(cut, schema)
+    return alone.unionByName(met).withColumnRenamed("key", key).withColumnRenamed("text", text)

@@ -108,8 +108,8 @@ def disclosing_terms(docs: DataFrame, generalise: float, remove: float, least: i
     joint = seen.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= least)
     joint = stored(joint, "joint")
 
-    may_reveal = bitmaps.member_test(joint.select("term").distinct())
-    terms = docs.mapInArrow(_document_terms, "term long, n long").where(may_reveal(F.col("term")))
+    revealing = bitmaps.members(joint.select("term").distinct())
+    terms = docs.mapInArrow(lambda batches: _document_terms(batches, revealing), "term long, n long")
     holding = terms.groupBy("term").agg(F.sum("n").alias("holding"))
     entities = mentions.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n"))
     total = docs.count()
@@ -122,12 +122,13 @@ def disclosing_terms(docs: DataFrame, generalise: float, remove: float, least: i
     return stored(held.where("key is not null").groupBy("key").agg(F.collect_list(F.struct("term", "gone")).alias("terms")), "terms")
 
 
-def _document_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many documents of each block hold each word."""
+def _document_terms(batches: Iterator[pa.RecordBatch], wanted: bitmaps.Bitmap) -> Iterator[pa.RecordBatch]:
+    """How many documents of each block hold each wanted word."""
     for batch in batches:
         for _, data, offsets in words.blocks(batch.column("text")):
             found = words.split(data, offsets, lower=True)
-            _, keys = words.distinct_rows(np.repeat(np.arange(len(offsets) - 1), found.counts()), found.hashes)
+            hit = bitmaps.found(wanted.value, found.hashes)
+            _, keys = words.distinct_rows(np.repeat(np.arange(len(offsets) - 1), found.counts())[hit], found.hashes[hit])
             keys, counts = np.unique(keys, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))], ["term", "n"])
 
@@ -180,9 +181,9 @@ def sanitise(
             rows.append((rewrite(value, spans) if spans else value, [{"kind": k, "start": a, "end": b} for k, a, b in spans]))
         return pd.DataFrame(rows, columns=["text", "spans"])
 
-    may_lose = bitmaps.member_test(found.select("key"))
-    marked = docs.withColumn("_touched", F.coalesce(may_lose(F.col(key)), F.lit(False)))
-    alone = marked.where("not _touched").withColumn("_terms", F.lit(None).cast(found.schema["terms"].dataType))
-    met = marked.where("_touched").join(found.select(F.col("key").alias("_key"), F.col("terms").alias("_terms")), F.col(key) == F.col("_key"), "left").drop("_key")
+    touched = bitmaps.members(found.select(F.xxhash64("key")))
+    hashed = docs.withColumn("_hash", F.when(F.col(key).isNotNull(), F.xxhash64(F.col(key))))
+    alone = bitmaps.matching(hashed, "_hash", touched, wanted=False).withColumn("_terms", F.lit(None).cast(found.schema["terms"].dataType))
+    met = bitmaps.matching(hashed, "_hash", touched).join(found.select(F.col("key").alias("_key"), F.col("terms").alias("_terms")), F.col(key) == F.col("_key"), "left").drop("_key")
     done = alone.unionByName(met).withColumn("_done", run(F.col(text), F.col("_terms")))
     return done.withColumns({text: F.col("_done.text"), spans: F.col("_done.spans")}).select(*docs.columns, spans)

@@ -100,15 +100,16 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, least:
     pairs = stored(_overlap_bound(pairs, least), "candidates")
 
     # Only texts that have a candidate, and a few by chance, are split again and moved.
-    may_pair = bitmaps.member_test(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    wanted = bitmaps.members(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().select(F.xxhash64("key")))
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, first, hashes in _sets(batches, n):
+        chosen = (batch.filter(pa.array(wanted.holds(batch.column("hash")))) for batch in batches)
+        for rows, first, hashes in _sets(chosen, n):
             yield pa.RecordBatch.from_arrays([rows.column("key"), _lists(hashes, first)], ["key", "grams"])
 
     schema = docs.select("key", F.lit(None).cast("array<long>").alias("grams")).schema
-    grams = docs.where(may_pair(F.col("key"))).mapInArrow(arrays, schema)
-    grams = stored(grams, "grams")
+    hashed = docs.where("key is not null").withColumn("hash", F.xxhash64("key"))
+    grams = stored(hashed.mapInArrow(arrays, schema), "grams")
 
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
