@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 #: 2**29 bits are 64 MB.
 BITS = 29
 _PARTS = 8  # bits that choose a key's segment of the bitmap
+#: Bitmaps open in a worker at a time.
+KEPT = 3
 #: Keys that a task gathers before it passes them on.
 PACKED = 2_000_000
 
@@ -50,7 +52,7 @@ def pack(keys: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 class Bitmap:
-    """A broadcast bitmap, compressed on its way: sparse ones are small."""
+    """A broadcast bitmap, compressed on its way: sparse ones are small.  A worker keeps the last KEPT open."""
 
     _open: dict[int, np.ndarray] = {}
 
@@ -60,9 +62,10 @@ class Bitmap:
 
     @property
     def value(self) -> np.ndarray:
-        """The bits.  A worker keeps those of the bitmap that it used last."""
+        """The bits."""
         if self.key not in self._open:
-            self._open.clear()
+            while len(self._open) >= KEPT:
+                self._open.pop(next(iter(self._open)))
             self._open[self.key] = np.frombuffer(pa.decompress(self.sent.value, 1 << (BITS - 3), "zstd"), np.uint8)
         return self._open[self.key]
 

@@ -10,7 +10,7 @@ exactly and so extend the anchor to the full length of the repeat.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +33,39 @@ def _pairs(first: np.ndarray, hashes: np.ndarray, n: int) -> tuple[np.ndarray, n
     return text, at, words.grams(hashes, n)[at] if len(at) else np.zeros(0, np.uint64)
 
 
-def repeated_windows(docs: DataFrame, least: int) -> DataFrame:
+def whole_copies(docs: DataFrame) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """A test for rows of docs (key, text, hash) whose whole text a smaller key has, too.
+
+    It holds for copies only.  It may miss a few, which are then treated like any
+    other document.  One bitmap has the copies, a second one the other rows that
+    are in the first by chance.
+    """
+    texts = stored(docs.where("hash is not null").select("key", "hash", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")), "texts")
+    firsts = stored(texts.groupBy("a", "b").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").drop("last"), "firsts")
+    copies = stored(texts.join(firsts, ["a", "b"]).where("first < key").select("key", "hash"), "copies")
+    in_copies = bitmaps.members(copies.select("hash"))
+    chance = bitmaps.matching(texts.select("key", "hash"), "hash", in_copies).join(copies.select("key"), "key", "left_anti")
+    by_chance = bitmaps.members(chance.select("hash"))
+
+    def test(batch: pa.RecordBatch) -> np.ndarray:
+        sure = in_copies.holds(batch.column("hash"))
+        return sure & ~by_chance.holds(batch.column("hash")) if sure.any() else sure
+
+    return test
+
+
+def repeated_windows(docs: DataFrame, least: int, is_copy: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
     """key, window: hashes of the document's windows of `least` words that start in one with a smaller key, too.
 
-    docs has the columns key and text.
+    Copies of whole documents add nothing that the first of them doesn't have and are passed over.
+
+    docs has the columns key, text and hash.
     """
     block = (least + 1) // 2
 
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.filter(pa.array(~is_copy(batch))) for batch in batches)
+
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for _, _, found in _blocks(batches):
             text, at, keys = _pairs(found.first, found.hashes, block)
@@ -48,7 +74,7 @@ def repeated_windows(docs: DataFrame, least: int) -> DataFrame:
     index = bitmaps.build(docs.mapInArrow(lambda b: bitmaps.pack(anchors(b)), bitmaps.SCHEMA))
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for _, _, found in _blocks(batches):
+        for _, _, found in _blocks(distinct(batches)):
             text, _, keys = _pairs(found.first, found.hashes, block)
             hit = bitmaps.found(index.value, keys)
             yield words.distinct_rows(text[hit], keys[hit])[1]
@@ -57,7 +83,7 @@ def repeated_windows(docs: DataFrame, least: int) -> DataFrame:
     shared = bitmaps.build(docs.mapInArrow(lambda b: bitmaps.pack(probes(b)), bitmaps.SCHEMA), least=2)
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, _, found in _blocks(batches):
+        for batch, _, found in _blocks(distinct(batches)):
             text, at, keys = _pairs(found.first, found.hashes, least)
             # A repeated window also covers a block of this document, which the other one must hold.
             own = at + (found.first[text] - at) % block
@@ -85,7 +111,9 @@ def remove_repeats(docs: DataFrame, least: int = 13, text: str = "text", key: st
     all of theirs.  An empty table gives an empty result.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    repeats = stored(repeated_windows(docs.where("key is not null"), least).groupBy("key").agg(F.collect_list("window").alias("windows")), "repeats")
+    docs = docs.withColumn("hash", F.when(F.col("key").isNotNull(), F.xxhash64("key")))
+    is_copy = whole_copies(docs)
+    repeats = stored(repeated_windows(docs.where("key is not null"), least, is_copy).groupBy("key").agg(F.collect_list("window").alias("windows")), "repeats")
 
     # Only texts that lose something, and a few by chance, are moved to meet their repeats.
     touched = bitmaps.members(repeats.select(F.xxhash64("key")))
@@ -100,6 +128,9 @@ def remove_repeats(docs: DataFrame, least: int = 13, text: str = "text", key: st
                 hit = start + np.flatnonzero(np.isin(keys, windows[int(i)].values.to_numpy()))
                 np.add.at(covered, hit, 1)
                 np.add.at(covered, hit + least, -1)
+            for i in np.flatnonzero(is_copy(part) & (found.counts() >= least)) if "hash" in part.schema.names else []:
+                covered[found.first[i]] += 1
+                covered[found.first[i + 1]] -= 1
             keep = np.cumsum(covered[:-1]) == 0
             left = np.diff(np.concatenate([[0], np.cumsum(keep)])[found.first])
             yield pa.RecordBatch.from_arrays(
@@ -109,8 +140,7 @@ def remove_repeats(docs: DataFrame, least: int = 13, text: str = "text", key: st
     def cut_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return cut(batch.filter(pa.array(~touched.holds(batch.column("hash")))) for batch in batches)
 
-    hashed = docs.withColumn("hash", F.when(F.col("key").isNotNull(), F.xxhash64("key")))
     schema = docs.select("key", "text", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
-    alone = hashed.withColumn("windows", F.lit(None).cast("array<long>")).mapInArrow(cut_alone, schema)
-    met = bitmaps.matching(hashed, "hash", touched).select("key", "text").join(repeats, "key", "left").mapInArrow(cut, schema)
+    alone = docs.withColumn("windows", F.lit(None).cast("array<long>")).mapInArrow(cut_alone, schema)
+    met = bitmaps.matching(docs, "hash", touched).join(repeats, "key", "left").mapInArrow(cut, schema)
     return alone.unionByName(met).withColumnRenamed("key", key).withColumnRenamed("text", text)
