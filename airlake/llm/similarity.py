@@ -83,7 +83,7 @@ def _overlap_bound(pairs: DataFrame, least: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("bits_a", "bits_b"))
+                a, b = (batch.column(c).flatten().to_numpy().view(np.uint64).reshape(len(batch), -1) for c in ("bits_a", "bits_b"))
                 size = sum(batch.column(c).to_numpy().astype(np.int64) for c in ("size_a", "size_b"))
                 most = (size - np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)) // 2
                 yield batch.filter(pa.array(most >= least * (size - most) - 1e-9)).select(["a", "b"])
@@ -144,13 +144,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, least: float = 0.75, text: str
             sets = words.mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64))
             owner, tile = tiles(first, hashes, least)
             order = np.argsort(owner, kind="stable")
-            bits = pa.array([x.tobytes() for x in signatures(first, hashes)], pa.binary())
+            bits = signatures(first, hashes).view(np.int64)
+            bits = _lists(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1])
             yield pa.RecordBatch.from_arrays(
                 [rows.column("key"), pa.array(np.diff(first)), pa.array(sets.view(np.int64)), bits, _lists(tile[order], np.searchsorted(owner[order], np.arange(len(first))))],
                 ["key", "size", "set_id", "bits", "tiles"],
             )
 
-    schema = docs.select("key", *[F.lit(None).cast(t).alias(c) for c, t in [("size", "long"), ("set_id", "long"), ("bits", "binary"), ("tiles", "array<long>")]]).schema
+    schema = docs.select("key", *[F.lit(None).cast(t).alias(c) for c, t in [("size", "long"), ("set_id", "long"), ("bits", "array<long>"), ("tiles", "array<long>")]]).schema
     described = stored(docs.mapInArrow(describe, schema), "described")
     # Equal sets go on as one, under their smallest key.
     sets = described.where("size > 0 and key is not null").groupBy("set_id").agg(F.min(F.struct("key", "size", "bits", "tiles")).alias("x"))
@@ -168,9 +169,15 @@ def near_duplicates(docs: DataFrame, n: int = 5, least: float = 0.75, text: str
     entries = entries.join(names, "key", "left").withColumn("name", F.coalesce("name", "key"))
     entries = entries.join(known.toDF("head", "head_name"), "head", "left").withColumn("head_name", F.coalesce("head_name", "head"))
     entries = stored(entries, "named")
-    apart = entries.where("name != head_name").select("tile", F.col("key").alias("x"), F.col("name").alias("x_name"))
-    others = entries.where("key != head").select("tile", F.col("key").alias("y"), F.col("name").alias("y_name"))
-    more = apart.join(others, "tile").where("x_name != y_name").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    entries = entries.join(sets.select("key", "size", "bits"), "key")
+    side = lambda c: ["tile", *[F.col(x).alias(f"{c}_{x}") for x in ("key", "name", "size", "bits")]]
+    apart, others = entries.where("name != head_name").select(*side("x")), entries.where("key != head").select(*side("y"))
+    # The bound is part of the join, so only pairs that can be similar come out of it.
+    unlike = F.aggregate(F.zip_with("x_bits", "y_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, x: a + x)
+    both = F.col("x_size") + F.col("y_size")
+    able = (F.col("x_name") != F.col("y_name")) & ((both - unlike) / 2 >= least * (both + unlike) / 2 - 1e-9)
+    more = apart.alias("p").join(others.alias("q"), (F.col("p.tile") == F.col("q.tile")) & able)
+    more = more.select(F.col("x_key").alias("x"), F.col("y_key").alias("y")).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     more = stored(more.join(tested, ["a", "b"], "left_anti"), "pairs")
     if not more.isEmpty():
         known = stored(connected(links.union(verified(more, sets, docs, n, least))), "known")
