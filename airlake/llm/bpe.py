@@ -22,6 +22,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlake.llm.storage import small_batches
+
 #: How texts are cut before encoding; no token crosses a cut.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces remembered by a task, and the longest piece worth remembering.
@@ -124,6 +126,7 @@ def encode(docs: DataFrame, ranks_file: str, text: str = "text", ids: str = "ids
     special token.  A column already named like `ids` is replaced.  The ranks
     file is read on the driver: a vocabulary, which doesn't grow with the data.
     """
+    small_batches(docs.sparkSession)
     table = _table(docs.sparkSession, ranks_file)
 
     @F.pandas_udf("binary")

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlake.llm import bitmaps, words
-from airlake.llm.storage import stored
+from airlake.llm.storage import small_batches, stored
 
 #: Bits set for each level of a sequence, and sequences counted together by a task.
-PROBES, GATHERED = 3, 4_000_000
+PROBES, GATHERED = 3, 2_000_000
 #: Words seen at least total / COMMON times are broadcast with exact counts: at most COMMON of them.
 COMMON = 1 << 22
 #: What ends a text, and stands before its first word.
@@ -104,6 +104,7 @@ def score(
     Without any training rows, both are what smoothing alone gives.  Rows with
     null or equal keys are scored one by one.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text).alias("text"))
     counts = stored(_counted(docs.where("training")), "counts")
     single = counts.where("words = 1").select("gram", "n")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlake.llm import bitmaps, words
-from airlake.llm.storage import stored
+from airlake.llm.storage import small_batches, stored
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, words.Words]]:
@@ -110,6 +110,7 @@ def remove_repeats(docs: DataFrame, least: int = 13, text: str = "text", key: st
     judged on the input.  A null text has no words; rows with a null key keep
     all of theirs.  An empty table gives an empty result.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     docs = docs.withColumn("hash", F.when(F.col("key").isNotNull(), F.xxhash64("key")))
     is_copy = whole_copies(docs)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlake.llm import bitmaps, words
-from airlake.llm.storage import stored
+from airlake.llm.storage import small_batches, stored
 
 KINDS = ["email", "ip", "card", "phone"]
 #: Words on either side of an entity that count as seen with it.
@@ -167,6 +167,7 @@ def sanitise(
     text stays null and has none.  Rows with a null key lose entities, but no
     terms.  A column already named like `spans` is replaced.
     """
+    small_batches(docs.sparkSession)
     docs = docs.drop(spans)
     found = disclosing_terms(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), generalise, remove, least)
 

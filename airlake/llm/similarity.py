@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from airlake.llm import bitmaps, words
 from airlake.llm.components import connected
-from airlake.llm.storage import stored
+from airlake.llm.storage import small_batches, stored
 
 #: Least hashes that make a tile, and tiles for each set: sets with a similarity of 0.75
 #: meet in at least one with a probability of 1 - 1e-8, and more similar ones more surely.
@@ -136,6 +136,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, least: float = 0.75, text: str
     component_id is null.  Keys should be distinct; rows with equal keys each
     give a row.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
