@@ -64,8 +64,10 @@ def integer_text(text: Column | str) -> Column:
 
 
 def number_text(text: Column | str) -> Column:
-    """Text holding a number as a double, null otherwise (the text 'None' included)."""
-    return _col(text).try_cast("double")
+    """Text holding a decimal number as a double, null otherwise: 'None', 'NaN',
+    'Infinity' and type suffixes as in '1.5f' aren't numbers here."""
+    value = _col(text)
+    return F.when(value.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), value.try_cast("double"))
 
 
 def epoch_to_timestamp(epoch: Column | str) -> Column:
@@ -75,9 +77,9 @@ def epoch_to_timestamp(epoch: Column | str) -> Column:
 
 
 def epoch_date(epoch: Column | str) -> Column:
-    """UTC calendar date of epoch seconds."""
+    """UTC calendar date of epoch seconds; null when outside the representable range."""
     e = _col(epoch)
-    return F.date_from_unix_date(F.floor(e / 86400).cast("int"))
+    return F.when(e.between(_MIN_EPOCH, _MAX_EPOCH), F.date_from_unix_date(F.floor(e / 86400).cast("int")))
 
 
 def epoch_hour(epoch: Column | str) -> Column:

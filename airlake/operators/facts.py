@@ -24,10 +24,6 @@ from airlake.functions import ts_date
 from airlake.operators.staging import keep_preferred
 from airlake.schemas import EMPTY_MARK_EPOCH, FACT_STORED_SCHEMA, STAGED_COLUMNS
 
-# Beyond this many touched days, the merge selects old rows with a semi-join
-# instead of a literal partition filter.
-MAX_LISTED_DAYS = 20000
-
 _STORED_COLUMNS = [f.name for f in FACT_STORED_SCHEMA.fields]
 
 
@@ -58,10 +54,11 @@ def fact_rows(stored: DataFrame) -> DataFrame:
 
 
 def fact_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    """Whether the table holds data: at least one day partition.  Marker files
+    don't count, as some clusters write none."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    return fs.exists(hpath) and any(f.getPath().getName().startswith("day=") for f in fs.listStatus(hpath))
 
 
 def build_fact(staged: DataFrame, path: str) -> DataFrame:
@@ -74,13 +71,9 @@ def build_fact(staged: DataFrame, path: str) -> DataFrame:
 def _touched(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Stored rows in the day partitions that the new rows touch.
 
-    Touched days are listed on the driver (at most MAX_LISTED_DAYS, one value
-    per calendar day), so the filter prunes partitions at planning time;
-    beyond that the old rows are selected with a semi-join instead."""
-    listed = [r["day"] for r in new.select("day").distinct().limit(MAX_LISTED_DAYS + 1).collect()]
-    if len(listed) > MAX_LISTED_DAYS:
-        days = new.select("day").distinct()
-        return stored.join(days, stored["day"].eqNullSafe(days["day"]), "left_semi")
+    Touched days are listed on the driver, one value per calendar day, so the
+    filter prunes partitions at planning time."""
+    listed = [r["day"] for r in new.select("day").distinct().collect()]
     present = [d for d in listed if d is not None]
     cond = F.col("day").isin(present) if present else F.lit(False)
     if len(present) < len(listed):

@@ -94,7 +94,8 @@ def daily_slice(
     if locations is not None:
         cond = cond & file_location("source_file").isin(list(locations))
     staged = staging.stage_readings(raw.where(cond))
-    long = daily.daily_pollution(staged, [p for p in DAILY_POLLUTANTS if p in set(pollutants)])
+    reported = [p for p in DAILY_POLLUTANTS if p in set(pollutants)] or DAILY_POLLUTANTS
+    long = daily.daily_pollution(staged, reported)
     return daily.daily_slice(long, locations, pollutants, date_from, date_to)
 
 

@@ -85,6 +85,10 @@ def stream_daily_avg(
             cond = cond | F.col("day").isNull()
         touched = facts.fact_rows(stored.where(cond))
         report = daily.daily_pollution_all(touched).withColumn("month", F.trunc("date", "month"))
+        # A row without a pollutant makes sure that a month whose last value is
+        # gone still gets its partition replaced.
+        emptied = spark.createDataFrame([(m,) for m in months], "month date")
+        report = report.unionByName(emptied, allowMissingColumns=True)
         (
             report.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -94,4 +98,5 @@ def stream_daily_avg(
 
     _run(_raw_stream(spark, raw_dir, max_files_per_trigger), refresh, checkpoint_dir, "stream_daily_avg")
     schema = "date date, location string, pollutant string, daily_avg double, month date"
-    return spark.read.schema(schema).parquet(report_path).select("date", "location", "pollutant", "daily_avg")
+    report = spark.read.schema(schema).parquet(report_path).where("pollutant is not null")
+    return report.select("date", "location", "pollutant", "daily_avg")
