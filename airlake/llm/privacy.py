@@ -26,6 +26,8 @@ from airlake.llm.storage import small_batches, stored
 KINDS = ["email", "ip", "card", "phone"]
 #: Words on either side of an entity that count as seen with it.
 CONTEXT = 10
+#: Up to so many documents with revealing terms are broadcast; more are joined by a shuffle.
+BROADCAST_ROWS = 100_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -182,9 +184,8 @@ def sanitise(
             rows.append((rewrite(value, spans) if spans else value, [{"kind": k, "start": a, "end": b} for k, a, b in spans]))
         return pd.DataFrame(rows, columns=["text", "spans"])
 
-    touched = bitmaps.members(found.select(F.xxhash64("key")))
-    hashed = docs.withColumn("_hash", F.when(F.col(key).isNotNull(), F.xxhash64(F.col(key))))
-    alone = bitmaps.matching(hashed, "_hash", touched, wanted=False).withColumn("_terms", F.lit(None).cast(found.schema["terms"].dataType))
-    met = bitmaps.matching(hashed, "_hash", touched).join(found.select(F.col("key").alias("_key"), F.col("terms").alias("_terms")), F.col(key) == F.col("_key"), "left").drop("_key")
-    done = alone.unionByName(met).withColumn("_done", run(F.col(text), F.col("_terms")))
+    found = found.select(F.col("key").alias("_key"), F.col("terms").alias("_terms"))
+    if found.count() <= BROADCAST_ROWS:
+        found = F.broadcast(found)
+    done = docs.join(found, F.col(key) == F.col("_key"), "left").withColumn("_done", run(F.col(text), F.col("_terms")))
     return done.withColumns({text: F.col("_done.text"), spans: F.col("_done.spans")}).select(*docs.columns, spans)
