@@ -170,14 +170,17 @@ def near_duplicates(docs: DataFrame, n: int = 5, least: float = 0.75, text: str
     entries = entries.join(names, "key", "left").withColumn("name", F.coalesce("name", "key"))
     entries = entries.join(known.toDF("head", "head_name"), "head", "left").withColumn("head_name", F.coalesce("head_name", "head"))
     entries = stored(entries, "named")
-    entries = entries.join(sets.select("key", "size", "bits"), "key")
-    side = lambda c: ["tile", *[F.col(x).alias(f"{c}_{x}") for x in ("key", "name", "size", "bits")]]
+    entries = entries.join(sets.select("key", "size", "bits", "tiles"), "key")
+    side = lambda c: ["tile", *[F.col(x).alias(f"{c}_{x}") for x in ("key", "name", "size", "bits", "tiles")]]
     apart, others = entries.where("name != head_name").select(*side("x")), entries.where("key != head").select(*side("y"))
     # The bound is part of the join, so only pairs that can be similar come out of it.
     unlike = F.aggregate(F.zip_with("x_bits", "y_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, x: a + x)
     both = F.col("x_size") + F.col("y_size")
     able = (F.col("x_name") != F.col("y_name")) & ((both - unlike) / 2 >= least * (both + unlike) / 2 - 1e-9)
-    more = apart.alias("p").join(others.alias("q"), (F.col("p.tile") == F.col("q.tile")) & able)
+    # Two sets that meet in many tiles are compared in the least of them only.  One of the two is apart there as well,
+    # as their names differ; if the other is that tile's head, the pair has been tested.
+    once = F.array_min(F.array_intersect("x_tiles", "y_tiles")) == F.col("p.tile")
+    more = apart.alias("p").join(others.alias("q"), (F.col("p.tile") == F.col("q.tile")) & able & once)
     more = more.select(F.col("x_key").alias("x"), F.col("y_key").alias("y")).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     more = stored(more.join(tested, ["a", "b"], "left_anti"), "pairs")
     if not more.isEmpty():
