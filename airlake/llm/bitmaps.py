@@ -22,7 +22,7 @@ _PARTS = 8  # bits that choose a key's segment of the bitmap
 #: Bitmaps open in a worker at a time.
 KEPT = 3
 #: Keys that a task gathers before it passes them on.
-PACKED = 2_000_000
+PACKED = 500_000
 
 SCHEMA = "segment int, places binary"
 

@@ -19,7 +19,7 @@ from airlake.llm import bitmaps, words
 from airlake.llm.storage import small_batches, stored
 
 #: Bits set for each level of a sequence, and sequences counted together by a task.
-PROBES, GATHERED = 3, 2_000_000
+PROBES, GATHERED = 3, 500_000
 #: Words seen at least total / COMMON times are broadcast with exact counts: at most COMMON of them.
 COMMON = 1 << 22
 #: What ends a text, and stands before its first word.
