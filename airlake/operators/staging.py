@@ -209,8 +209,3 @@ def sample_per_location(staged: DataFrame, n: int = 100) -> DataFrame:
         .where(F.col("_rn") <= n)
         .select(*STAGED_COLUMNS)
     )
-
-
-def staged_epoch(staged: DataFrame) -> DataFrame:
-    """Adds the reading time as epoch seconds (`epoch`)."""
-    return staged.withColumn("epoch", ts_epoch("measurement_time"))

@@ -95,20 +95,22 @@ def parquet_landing(spark: SparkSession, folder: str, out_dir: str | None = None
     return _land(api_responses(spark, folder), f"{base}/landing")
 
 
-def _open_raw(spark: SparkSession, folder: str, raw_dir: str) -> None:
-    """Places the folder's raw table at `raw_dir`, where runs append to it."""
-    raw_readings(spark, folder).write.mode("overwrite").parquet(raw_dir)
+def _append_raw(landed: DataFrame, base: str) -> str:
+    """Appends landed rows to the raw files below `base`, records how many were
+    written in `raw_appends` beside them, and returns the raw folder."""
+    rows = landing.append_raw(landed, f"{base}/raw_readings")
+    record = landed.sparkSession.range(1).select(F.current_timestamp().alias("appended_at"), F.lit(rows).cast("bigint").alias("rows"))
+    record.write.mode("append").parquet(f"{base}/raw_appends")
+    return f"{base}/raw_readings"
 
 
 def raw_append(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Lands the responses and appends the landed rows to the raw table;
-    returns the raw table after the append."""
+    """Lands the responses and appends the landed rows as new raw files; returns
+    the raw table with them.  Existing raw files are read in place, not copied."""
     base = out_dir or run_dir(spark, "raw_append")
-    raw_dir = f"{base}/raw_readings"
-    _open_raw(spark, folder, raw_dir)
     landed = _land(api_responses(spark, folder), f"{base}/landing")
-    landing.append_raw(landed, raw_dir)
-    return landing.read_raw_dir(spark, raw_dir)
+    added = landing.read_raw_dir(spark, _append_raw(landed, base))
+    return raw_readings(spark, folder).unionByName(added)
 
 
 def raw_compaction(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -154,10 +156,7 @@ def ingest_run(
     cursor = ingest_cursor(spark, folder)
     replace_table(catalog.request_plan(locations(spark, folder), cursor, run_end), f"{base}/request_plan")
     replace_table(responses.ingest_audit(resp), f"{base}/ingest_audit")
-    raw_dir = f"{base}/raw_readings"
-    _open_raw(spark, folder, raw_dir)
-    landed = _land(resp, f"{base}/landing")
-    landing.append_raw(landed, raw_dir)
+    _append_raw(_land(resp, f"{base}/landing"), base)
     log_dir = f"{base}/ingest_cursor"
     cursor.write.mode("overwrite").parquet(log_dir)
     stamp = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)

@@ -38,8 +38,8 @@ def leap_case(spark):
 
 
 def test_surrogate_key_formula(spark):
-    df = spark.createDataFrame([("TestLocation", "10.0", "-10.0", "1234567890")], "a string, b string, c string, d string")
-    assert df.select(surrogate_key("a", "b", "c", "d")).first()[0] == "def7eed80e997e960f98b2fc5c2b6edb"
+    df = spark.createDataFrame([("Elm-Row_North", "51.5", "-0.12", "1709164800")], "a string, b string, c string, d string")
+    assert df.select(surrogate_key("a", "b", "c", "d")).first()[0] == "d724873d12f59adc602bce613bfe5b2c"
 
 
 def test_staging_keeps_one_row_per_key(leap_case):

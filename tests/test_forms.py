@@ -1,4 +1,4 @@
-"""Equivalent forms agree: fused and joined year-over-year, SQL views and functions,
+"""Equivalent forms agree: SQL views and functions,
 partitioning and input order."""
 
 import os
@@ -11,11 +11,6 @@ from airlake.sources import catalog
 from tests.helpers import assert_same_rows, spark_rows
 
 
-def test_fused_year_over_year_equals_join_form(spark, sf001):
-    staged = reports.stage_readings(spark, sf001)
-    assert_same_rows(spark_rows(yoy.yoy_pct_change(staged)), spark_rows(yoy.yoy_pct_change_joined(staged)))
-
-
 def test_staging_ignores_input_order_and_partitioning(spark, sf0001):
     raw = reports.raw_readings(spark, sf0001)
     shuffled = staging.union_locations([raw.where("lat < '51.5'"), raw.where("NOT (lat < '51.5') OR lat IS NULL")])

@@ -3,11 +3,13 @@
 import collections
 import datetime as dt
 import json
+import os
+import shutil
 
 from airlake.operators import staging
 from airlake.plans import ingestion, reports
-from airlake.schemas import CURSOR_SCHEMA, POLLUTANTS, RESPONSES_SCHEMA
-from airlake.sources import fetch, landing, responses
+from airlake.schemas import CURSOR_SCHEMA, LOCATIONS_SCHEMA, POLLUTANTS, RESPONSES_SCHEMA
+from airlake.sources import catalog, fetch, landing, responses
 from tests.helpers import assert_same_rows, spark_rows
 
 
@@ -35,6 +37,32 @@ def test_raw_append_keeps_existing_rows_and_duplicates(spark, sf0001, scratch):
     assert all(new[k] >= v for k, v in old.items())
 
 
+def test_run_needs_only_its_three_tables_and_counts_appended_rows(spark, sf0001, scratch):
+    inputs, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.mkdir(inputs)
+    for name in ("locations", "ingest_cursor", "api_responses"):
+        shutil.copy(f"{sf0001}/{name}.parquet", inputs)
+    assert ingestion.ingest_run(spark, inputs, out_dir=out).count() > 0
+    flat = ingestion.response_flatten(spark, inputs).count()
+    assert spark.read.parquet(f"{out}/raw_readings").count() == flat
+    assert [r["rows"] for r in spark.read.parquet(f"{out}/raw_appends").collect()] == [flat]
+
+
+def test_backfill_covers_the_start_each_gap_and_silent_sites(spark):
+    start, day, hour = 1709164800, 86400, 3600
+    sites = spark.createDataFrame([("A", 51.5, -0.1), ("B", 51.6, -0.2)], LOCATIONS_SCHEMA)
+    times = spark.createDataFrame([("A", start + 2 * day), ("A", start + 2 * day + 5 * hour)], "location string, t long")
+    readings = times.selectExpr("location", "timestamp_seconds(t) AS measurement_time")
+    plan = catalog.backfill_plan(sites, readings, start + day + 10, max_days=1, default_start=start)
+    assert sorted(tuple(r) for r in plan.collect()) == [
+        ("A", start, start + day),
+        ("A", start + day, start + 2 * day),
+        ("A", start + 2 * day + hour, start + 2 * day + 5 * hour),
+        ("B", start, start + day),
+        ("B", start + day, start + day + 10),
+    ]
+
+
 def test_compaction_preserves_staging(spark, sf0001, scratch):
     compacted = ingestion.raw_compaction(spark, sf0001, out_dir=scratch)
     raw = reports.raw_readings(spark, sf0001)
