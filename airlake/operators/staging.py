@@ -28,7 +28,6 @@ from airlake.functions import (
     integer_text,
     number_text,
     surrogate_key,
-    ts_epoch,
 )
 from airlake.schemas import POLLUTANTS, STAGED_COLUMNS
 
