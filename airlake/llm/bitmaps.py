@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 BITS = 29
 _PARTS = 8  # bits that choose a key's segment of the bitmap
 #: Bitmaps open in a worker at a time.
-KEPT = 3
+KEPT = 2
 #: Keys that a task gathers before it passes them on.
 PACKED = 500_000
 
