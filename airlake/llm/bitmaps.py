@@ -1,8 +1,9 @@
-"""Fixed-size bitmaps of 64-bit keys, built by many tasks and broadcast to all.
+"""Bitmaps of 64-bit keys, built by many tasks and broadcast to all.
 
 A bitmap has BITS bits however many keys go in, so it always fits a broadcast.
 A key that was put in is always found; others are found by chance, in
-proportion to how full the bitmap is.  What depends on it must be checked.
+proportion to how full the bitmap is.  What depends on it must be checked, or
+take more bits, in as many bitmaps as they need.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from airlake.llm.storage import stored
+
 #: 2**29 bits are 64 MB.
 BITS = 29
 _PARTS = 8  # bits that choose a key's segment of the bitmap
@@ -27,13 +30,13 @@ PACKED = 500_000
 SCHEMA = "segment int, places binary"
 
 
-def place(keys: np.ndarray) -> np.ndarray:
+def place(keys: np.ndarray, bits: int = BITS) -> np.ndarray:
     """Where a key's bit is: its upper bits."""
-    return keys >> np.uint64(64 - BITS)
+    return keys >> np.uint64(64 - bits)
 
 
-def pack(keys: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Arrays of keys as rows of SCHEMA, to be given to build().  A repeated key counts again."""
+def pack(keys: Iterable[np.ndarray], bits: int = BITS) -> Iterator[pa.RecordBatch]:
+    """Arrays of keys as rows of SCHEMA, to be given to build() or, for 2**bits bits, build_all().  A repeated key counts again."""
     held: list[np.ndarray] = []
 
     def flush() -> pa.RecordBatch:
@@ -45,7 +48,7 @@ def pack(keys: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(segments, pa.int32()), pa.array(runs, pa.binary())], ["segment", "places"])
 
     for array in keys:
-        held.append(place(array))
+        held.append(place(array, bits))
         if sum(map(len, held)) >= PACKED:
             yield flush()
     yield flush()
@@ -67,6 +70,9 @@ class Bitmap:
             while len(self._open) >= KEPT:
                 self._open.pop(next(iter(self._open)))
             self._open[self.key] = np.frombuffer(pa.decompress(self.sent.value, 1 << (BITS - 3), "zstd"), np.uint8)
+            # A worker would keep the compressed bytes of every bitmap, too; where they are in a file, it can read them again.
+            if getattr(self.sent, "_path", None):
+                vars(self.sent).pop("_value", None)
         return self._open[self.key]
 
     def holds(self, hashes: pa.Array) -> np.ndarray:
@@ -75,10 +81,15 @@ class Bitmap:
 
 
 def build(packed: DataFrame, least: int = 1) -> Bitmap:
-    """The bitmap of the keys that pack() was given, or of those it was given at least `least` times.
+    """The bitmap of the keys that pack() was given, or of those it was given at least `least` times."""
+    return build_all(packed, BITS, least)[0]
+
+
+def build_all(packed: DataFrame, bits: int, least: int = 1) -> list[Bitmap]:
+    """2**bits bits as bitmaps of BITS bits each: a key's first bits - BITS bits number its bitmap, the next BITS its place there.
 
     Each segment is put together by one task, batch after batch, and comes to
-    the driver as a fixed number of bytes.
+    the driver as a fixed number of bytes.  The driver holds one bitmap at a time.
     """
 
     def unite(key: tuple[Any, ...], groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,11 +99,24 @@ def build(packed: DataFrame, least: int = 1) -> Bitmap:
             counts[at] = np.minimum(counts[at] + more, least)
         yield pd.DataFrame({"segment": [key[0]], "bits": [np.packbits(counts >= least, bitorder="little").tobytes()]})
 
+    united = packed.groupBy("segment").applyInPandas(unite, "segment int, bits binary")
+    if bits > BITS:
+        united = stored(united, "segments").orderBy("segment")
+    made: list[Bitmap] = []
     whole = np.zeros(1 << (BITS - 3), np.uint8)
     size = len(whole) >> _PARTS
-    for row in packed.groupBy("segment").applyInPandas(unite, "segment int, bits binary").toLocalIterator():
-        whole[row.segment * size : (row.segment + 1) * size] = np.frombuffer(row.bits, np.uint8)
-    return Bitmap(packed.sparkSession, whole)
+
+    def finish(number: int) -> None:
+        while len(made) < number:
+            made.append(Bitmap(packed.sparkSession, whole))
+            whole[:] = 0
+
+    for row in united.toLocalIterator():
+        finish(row.segment >> _PARTS)
+        at = row.segment % (1 << _PARTS) * size
+        whole[at : at + size] = np.frombuffer(row.bits, np.uint8)
+    finish(1 << (bits - BITS))
+    return made
 
 
 def found(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:

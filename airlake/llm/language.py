@@ -3,7 +3,9 @@
 The filter stores no counts, only whether a sequence reached a level: a sequence
 seen c times is entered for level 1 and for every doubling up to c.  Asking for
 one level after the other until one is missing gives the count back to within a
-factor of two.  The filter has a fixed size and goes to every worker.
+factor of two.  The filter grows with the number of its entries, so that few
+sequences are found by chance.  It goes to every worker, in bitmaps of equal
+size that are opened one after the other; a sequence has all its bits in one.
 """
 
 from __future__ import annotations
@@ -20,6 +22,10 @@ from airlake.llm.storage import small_batches, stored
 
 #: Bits set for each level of a sequence, and sequences counted together by a task.
 PROBES, GATHERED = 3, 500_000
+#: Bits of the filter for each one that is set, at least: fewer than (1 / SPARE)**PROBES of unseen sequences are found.
+SPARE = 4
+#: Tokens looked up together where a worker can't keep the whole filter open.
+ASKED = 2_000_000
 #: Words seen at least total / COMMON times are broadcast with exact counts: at most COMMON of them.
 COMMON = 1 << 22
 #: What ends a text, and stands before its first word.
@@ -62,8 +68,12 @@ def _level_keys(grams: np.ndarray, level: int, probe: int) -> np.ndarray:
     return words.mix(grams * _LEVELS[level, probe])
 
 
-def _filter(counts: DataFrame):
-    """The broadcast filter of all counts (gram, n)."""
+def _filter(counts: DataFrame) -> list[bitmaps.Bitmap]:
+    """The broadcast filter of all counts (gram, n): a power of two of bitmaps, chosen by a sequence's first bits."""
+    entries = counts.agg(F.sum(F.length(F.bin("n")))).first()[0] or 0
+    bits = max(bitmaps.BITS, (SPARE * PROBES * entries).bit_length())
+    split = bits - bitmaps.BITS
+    rest = np.uint64((1 << (64 - split)) - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
@@ -72,20 +82,24 @@ def _filter(counts: DataFrame):
                 grams, n = grams[n >= 1 << level], n[n >= 1 << level]
                 if not len(grams):
                     break
-                yield from (_level_keys(grams, level, p) for p in range(PROBES))
+                yield from ((grams & ~rest) | (_level_keys(grams, level, p) >> np.uint64(split)) for p in range(PROBES))
 
-    return bitmaps.build(counts.select("gram", "n").mapInArrow(lambda b: bitmaps.pack(run(b)), bitmaps.SCHEMA))
+    return bitmaps.build_all(counts.select("gram", "n").mapInArrow(lambda b: bitmaps.pack(run(b), bits), bitmaps.SCHEMA), bits)
 
 
-def recalled(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+def recalled(held: list[bitmaps.Bitmap], grams: np.ndarray) -> np.ndarray:
     """The count of each sequence, rounded down to a power of two; 0 if it isn't held."""
-    counts, asked = np.zeros(len(grams)), np.arange(len(grams))
-    for level in range(63):
-        for probe in range(PROBES):
-            asked = asked[bitmaps.found(bits, _level_keys(grams[asked], level, probe))]
-        if not len(asked):
-            break
-        counts[asked] = 1 << level
+    counts = np.zeros(len(grams))
+    # Two shifts: a single one by 64 bits is undefined.
+    number = (grams >> np.uint64(1)) >> np.uint64(64 - len(held).bit_length())
+    for i, bitmap in enumerate(held):
+        asked = np.flatnonzero(number == i)
+        for level in range(63):
+            for probe in range(PROBES if len(asked) else 0):
+                asked = asked[bitmaps.found(bitmap.value, _level_keys(grams[asked], level, probe))]
+            if not len(asked):
+                break
+            counts[asked] = 1 << level
     return counts
 
 
@@ -118,29 +132,43 @@ def score(
     held = _filter(counts.where(((F.col("words") == 1) & (F.col("n") * COMMON < total)) | ((F.col("words") == 2) & (F.col("n") >= least))))
     space = total + distinct + 1
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, numbers = exact.value
+    together = 1 if len(held) <= bitmaps.KEPT else ASKED
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]]:
+        """Lists of blocks (rows, tokens, first) with `together` tokens or more."""
+        blocks = []
         for batch in batches:
             for row, data, offsets in words.blocks(batch.column("text")):
                 tokens, first = _tokens(words.split(data, offsets, lower=True))
-                signed = tokens.view(np.int64)
-                at = np.minimum(np.searchsorted(grams, signed), max(len(grams) - 1, 0))
-                known = grams[at] == signed if len(grams) else np.zeros(len(tokens), bool)
+                blocks.append((batch.select(["row", "key", "training"]).slice(row, len(offsets) - 1), tokens, first))
+                if sum(len(b[1]) for b in blocks) >= together:
+                    yield blocks
+                    blocks = []
+        if blocks:
+            yield blocks
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, numbers = exact.value
+        for blocks in gathered(batches):
+            places = [np.minimum(np.searchsorted(grams, tokens.view(np.int64)), max(len(grams) - 1, 0)) for _, tokens, _ in blocks]
+            knowns = [grams[at] == tokens.view(np.int64) if len(grams) else np.zeros(len(tokens), bool) for at, (_, tokens, _) in zip(places, blocks)]
+            asked = [x for known, (_, tokens, _) in zip(knowns, blocks) for x in (tokens[~known], words.grams(tokens, 2))]
+            counts = iter(np.split(recalled(held, np.concatenate(asked)), np.cumsum([len(x) for x in asked])[:-1]))
+            for at, known, (part, tokens, first) in zip(places, knowns, blocks):
                 single = np.where(known, numbers[at], 0).astype(float) if len(grams) else np.zeros(len(tokens))
                 base = np.where(known, np.log10((single + 1) / space), 0)
-                single[~known] = recalled(held.value, tokens[~known])
-                pairs = np.minimum(recalled(held.value, words.grams(tokens, 2)), single[:-1])
+                single[~known] = next(counts)
+                pairs = np.minimum(next(counts), single[:-1])
                 after = unseen * (single[1:] + 1) / space + (1 - unseen) * pairs / np.maximum(single[:-1], 1)
                 # Only rare words still need their exact counts, once for each text.
-                text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+                text = np.repeat(np.arange(len(part)), np.diff(first))
                 rare, word = words.distinct_rows(text[~known[1:]], tokens[1:][~known[1:]])
                 times = _times(text[~known[1:]], tokens[1:][~known[1:]])
-                ends = pa.array(np.searchsorted(rare, np.arange(len(offsets))).astype(np.int32))
-                part = batch.slice(row, len(offsets) - 1)
+                ends = pa.array(np.searchsorted(rare, np.arange(len(part) + 1)).astype(np.int32))
                 sums = [np.add.reduceat(x, first[:-1] - 1) for x in (known[1:].astype(np.int64), base[1:], np.log10(after))]
                 lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (word.view(np.int64), times)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in ("row", "key", "training")), pa.array(np.diff(first)), *map(pa.array, sums), *lists],
+                    [*part.columns, pa.array(np.diff(first)), *map(pa.array, sums), *lists],
                     ["row", "key", "training", "n_tokens", "known", "base", "score", "words", "times"],
                 )
 

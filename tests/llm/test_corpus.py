@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airlake.llm import bpe, language, mixing, passages, privacy, quality, resharding, similarity, vectors, warc
+from airlake.llm import bitmaps, bpe, language, mixing, passages, privacy, quality, resharding, similarity, vectors, warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, key string"
@@ -163,6 +163,19 @@ def test_language_model(docs):
         assert abs(scored[i].base_score - base) < 1e-6 and scored[i].score < 0
 
 
+def test_count_filter_grows_with_its_entries(spark, monkeypatch):
+    # So few entries only need several bitmaps if each is to have many bits.
+    monkeypatch.setattr(language, "SPARE", 1 << 13)
+    number = F.col("id") % 9 + 1
+    rows = spark.range(40_000).select(F.xxhash64("id").alias("gram"), number.alias("n"))
+    held = language._filter(rows.limit(20_000))
+    kept = {r.gram: r.n for r in rows.limit(20_000).collect()}
+    asked = np.array([r.gram for r in rows.collect()])
+    found = language.recalled(held, asked.view(np.uint64))
+    exact = np.array([2 ** (int(kept[g]).bit_length() - 1) if g in kept else 0 for g in asked.tolist()])
+    assert len(held) == 4 > bitmaps.KEPT and (found == exact).all()
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(5)
     points = np.vstack([rng.integers(-50, 50, (300, 6)), np.repeat(rng.integers(-50, 50, (1, 6)), 80, axis=0)])
