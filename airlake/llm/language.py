@@ -103,18 +103,16 @@ def recalled(held: list[bitmaps.Bitmap], grams: np.ndarray) -> np.ndarray:
     return counts
 
 
-def score(
-    docs: DataFrame, training: Column, least: int = 2, text: str = "text", key: str = "doc_id"
-) -> DataFrame:
+def score(docs: DataFrame, training: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
     """key, training, n_tokens, n_known, train_tokens, base_score and score of every row.
 
     The model learns from the rows where `training` holds; null counts as false.
     Tokens are words, A to Z in lower case, and an end after each text; a null or
     empty text is one end.  Both scores are base-10 logarithms of the text's
     probability: base_score by single tokens with add-one smoothing, exactly;
-    score by pairs of tokens, too, if seen at least `least` times.  The rest of
-    the probability goes to single tokens: the share of tokens whose pair occurs
-    at most `least` times, which is how often new text shows a pair not held.  n_known counts the tokens that occur in training rows.
+    score by all pairs of tokens seen, too.  The rest of the probability goes to
+    single tokens: the share of tokens whose pair occurs once, which is how often
+    new text shows an unseen pair.  n_known counts the tokens that occur in training rows.
     Without any training rows, both are what smoothing alone gives.  Rows with
     null or equal keys are scored one by one.
     """
@@ -123,13 +121,13 @@ def score(
     counts = stored(_counted(docs.where("training")), "counts")
     single = counts.where("words = 1").select("gram", "n")
     total, distinct = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    seldom = counts.where("words = 2").agg(F.sum(F.when(F.col("n") <= least, F.col("n"))) / F.sum("n")).first()[0]
+    seldom = counts.where("words = 2").agg(F.sum(F.when(F.col("n") == 1, F.col("n"))) / F.sum("n")).first()[0]
     unseen = min(max(seldom or 0.0, 0.01), 1.0) if total else 1.0
     common = single.where(F.col("n") * COMMON >= total).toPandas().sort_values("gram")
     spark = docs.sparkSession
     exact = spark.sparkContext.broadcast((common["gram"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
     # Single words below the exact table, and pairs.
-    held = _filter(counts.where(((F.col("words") == 1) & (F.col("n") * COMMON < total)) | ((F.col("words") == 2) & (F.col("n") >= least))))
+    held = _filter(counts.where((F.col("words") == 2) | (F.col("n") * COMMON < total)))
     space = total + distinct + 1
 
     together = 1 if len(held) <= bitmaps.KEPT else ASKED

@@ -163,6 +163,13 @@ def test_language_model(docs):
         assert abs(scored[i].base_score - base) < 1e-6 and scored[i].score < 0
 
 
+def test_pairs_seen_once_count(spark):
+    own = [f"v{i}" for i in range(60)]
+    texts = [" ".join(own), *["common words again and again"] * 50, " ".join(own), " ".join(own[::-1])]
+    scored = _rows(language.score(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA), F.col("doc_id") < 51))
+    assert abs(scored[51].base_score - scored[52].base_score) < 1e-6 and scored[51].score > scored[52].score + 30
+
+
 def test_count_filter_grows_with_its_entries(spark, monkeypatch):
     # So few entries only need several bitmaps if each is to have many bits.
     monkeypatch.setattr(language, "SPARE", 1 << 13)
