@@ -95,15 +95,15 @@ def frequent_lines(docs: DataFrame, least_docs: int = 20, share: float = 0.002,
 
     A line counts as boilerplate where the documents of the host that hold it
     number at least least_docs and more than `share` of the host's documents.
-    Documents with the same least line key count once, so that copies of a
-    document don't make its lines boilerplate.  A null host is a host of its own.
+    Documents with the same text count once, so that copies of a document don't
+    make its lines boilerplate.  A null host is a host of its own.
     """
     keys = F.filter(F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), line_key), lambda x: x.isNotNull())
-    docs = stored(docs.select(F.col(host).alias("host"), F.array_distinct(keys).alias("lines")), "lines")
-    docs = docs.select("host", F.array_min("lines").alias("family"), "lines")
-    # Combined before the shuffle: a host, a line or a family may hold a third of all rows.
-    held = docs.select("host", "family", F.explode("lines").alias("line")).distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
-    sizes = docs.select("host", "family").distinct().groupBy("host").agg(F.count("*").alias("size"))
+    docs = docs.select(F.col(host).alias("host"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("copy"), F.array_distinct(keys).alias("lines"))
+    # Combined before the shuffle: a host, a line or a text may hold a third of all rows.
+    docs = stored(docs.groupBy("host", "copy").agg(F.first("lines").alias("lines")), "lines")
+    held = docs.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
+    sizes = docs.groupBy("host").agg(F.count("*").alias("size"))
     held, sizes = held.where(F.col("n") >= least_docs).alias("a"), sizes.alias("b")
     above = held.join(sizes, F.col("a.host").eqNullSafe(F.col("b.host"))).where(F.col("n") > F.col("size") * share)
     return stored(above.groupBy("a.host").agg(F.collect_list("line").alias("frequent")), "frequent_lines")

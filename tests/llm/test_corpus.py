@@ -92,6 +92,14 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert all(r.text == "one copied line\nand another" and not r.depleted for i, r in cleaned.items() if i >= 100)
 
 
+def test_boilerplate_is_found_whatever_its_wording(spark):
+    footers = ["privacy policy", "about us", "contact", "all rights reserved", "terms of use", "back to top", "sign in", "imprint"]
+    own = [f"text number {'abcdefghij'[i % 10] * (i + 1)}" for i in range(30)]
+    docs = spark.createDataFrame([(100 * k + i, f"{t}\n{footer}", footer, None) for k, footer in enumerate(footers) for i, t in enumerate(own)], SCHEMA)
+    found = {r.host: len(r.frequent) for r in quality.frequent_lines(docs).collect()}
+    assert found == dict.fromkeys(footers, 1)
+
+
 def test_mixing_meets_targets(docs, empty):
     mixed = mixing.mix(docs, [5, 2, 1]).collect()
     taken, targets = Counter(), {}
