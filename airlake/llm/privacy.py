@@ -4,7 +4,9 @@ E-mail addresses, IP addresses, card and telephone numbers are found by their
 form.  A corpus can also reveal them indirectly: a word that hardly occurs but
 around one address tells the address to anyone who can search.  How much a term
 reveals is its pointwise mutual information with the entity, as a share of the
-information that the entity itself carries.  Terms above one share are
+information that the entity itself carries.  Both are counted in distinct texts,
+so copies prove nothing, and the fewer texts hold the two together, the more the
+share is drawn to none.  Terms above one share are
 generalised, above a higher one removed, wherever they stand in a document that
 holds the entity.
 """
@@ -24,10 +26,10 @@ from airlake.llm import bitmaps, words
 from airlake.llm.storage import small_batches, stored
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Words on either side of an entity that count as seen with it.
-CONTEXT = 10
-#: Up to so many documents with revealing terms are broadcast; more are joined by a shuffle.
-BROADCAST_ROWS = 100_000
+#: Texts that speak against a link, besides those that show it: a term met once with an entity is generalised at most.
+DOUBT = 0.25
+#: Up to so many revealing terms are broadcast; more are joined by a shuffle.
+BROADCAST_TERMS = 300_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -76,63 +78,87 @@ def _entity_id(text: str, span: Span) -> int:
     return int(found.hashes.view(np.int64)[0])
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
-    """key, entity, context, term: the words around each entity; context tells apart what surrounds it."""
+def _holders(docs: DataFrame) -> DataFrame:
+    """copy, entities, terms: what each document with an entity holds, each once; terms are the words outside entities."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[tuple[int, int, int, int]] = []
+            rows, entities, terms = [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                for span in find_entities(text) if text else []:
-                    data = text.encode()
-                    found = words.split(np.frombuffer(data, np.uint8), np.array([0, len(data)]), lower=True)
-                    start, end = (len(text[:at].encode()) for at in span[1:])
-                    left, right = np.searchsorted(found.end, start, "right"), np.searchsorted(found.start, end)
-                    near = np.concatenate([found.hashes[max(left - CONTEXT, 0) : left], found.hashes[right : right + CONTEXT]])
-                    context = int(words.grams(near, len(near)).view(np.int64)[0]) if len(near) else 0
-                    entity = _entity_id(text, span)
-                    out += [(i, entity, context, term) for term in set(near.view(np.int64).tolist())] or [(i, entity, context, 0)]
-            rows, *rest = np.array(out, np.int64).reshape(-1, 4).T
-            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(rows)), *map(pa.array, rest)], ["key", "entity", "context", "term"])
-
-    schema = docs.select("key", *[F.lit(0).cast("long").alias(c) for c in ("entity", "context", "term")]).schema
-    return docs.mapInArrow(run, schema)
-
-
-def disclosing_terms(docs: DataFrame, generalise: float, remove: float, least: int) -> DataFrame:
-    """key, terms: for documents that hold an entity, the terms that reveal it and whether they must go.
-
-    docs has the columns key and text.  An entity and a term must meet in
-    `least` different contexts, so copies of one document prove nothing.
+                spans = find_entities(text)
+                if spans:
+                    data = np.frombuffer(text.encode(), np.uint8)
+                    found = words.split(data, np.array([0, len(data)]), lower=True)
+                    byte = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+                    free = np.ones(len(found.hashes), bool)
+                    for _, start, end in spans:
+                        free[np.searchsorted(found.end, byte[start], "right") : np.searchsorted(found.start, byte[end])] = False
+                    rows.append(i)
+                    entities.append(list({_entity_id(text, span) for span in spans}))
+                    terms.append(np.unique(found.hashes[free]).view(np.int64))
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in (entities, terms)]
+            yield pa.RecordBatch.from_arrays([batch.column("copy").take(pa.array(rows, pa.int64())), *lists], ["copy", "entities", "terms"])
+
+    return docs.mapInArrow(run, "copy long, entities array<long>, terms array<long>")
+
+
+def disclosing_terms(docs: DataFrame, generalise: float, remove: float) -> DataFrame:
+    """copy, terms: for texts that hold an entity, the terms that reveal it and whether they must go.
+
+    docs has the columns text and copy, a hash of the text.
     """
-    mentions = stored(_mentions(docs), "mentions")
-    seen = mentions.select("entity", "context", "term").distinct()
-    joint = seen.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= least)
-    joint = stored(joint, "joint")
-
-    revealing = bitmaps.members(joint.select("term").distinct())
-    terms = docs.mapInArrow(lambda batches: _document_terms(batches, revealing), "term long, n long")
-    holding = terms.groupBy("term").agg(F.sum("n").alias("holding"))
-    entities = mentions.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n"))
-    total = docs.count()
+    docs = docs.where("text is not null")
+    texts = stored(docs.groupBy("copy").agg(F.count("*").alias("n")), "texts")
+    total = F.lit(max(texts.count(), 1))
+    # A text that is copied holds the same each time.
+    holders = stored(_holders(docs).groupBy("copy").agg(F.first("entities").alias("entities"), F.first("terms").alias("terms")), "holders")
+
+    # An entity in every text tells nothing apart.  Those of one text alone share their terms, so one stands for all.
+    entities = holders.select("copy", F.explode("entities").alias("entity"))
+    entities = entities.join(entities.groupBy("entity").agg(F.count("*").alias("n")), "entity").where(F.col("n") < total)
+    entities = entities.withColumn("entity", F.when(F.col("n") == 1, F.col("copy")).otherwise(F.col("entity"))).distinct()
+    information = F.log2(total / F.col("n"))
+    # More texts than this can't hold a term that reveals the entity, even if it stands in all of the entity's.
+    most = F.col("n") * F.pow(F.lit(2.0), information * (1 - generalise * (1 + DOUBT / F.col("n")))) * (1 + 1e-9)
+    entities = stored(entities.withColumns({"information": information, "most": most}), "entities")
+
+    wanted = bitmaps.members(holders.select(F.explode("terms").alias("term")).distinct())
+    copied = bitmaps.members(texts.where("n > 1").select("copy"))
+    counts = docs.mapInArrow(lambda batches: _document_terms(batches, wanted, copied), "term long, copy long, n long")
+    counts = counts.groupBy("term", "copy").agg(F.sum("n").alias("n"))
+    holding = counts.groupBy("term").agg(F.sum(F.when(F.col("copy").isNull(), F.col("n")).otherwise(1)).alias("holding"))
+    holding = stored(holding.where(F.col("holding") <= F.lit(entities.agg(F.max("most")).first()[0] or 0.0)), "holding")
+
+    terms = bitmaps.matching(holders.select("copy", F.explode("terms").alias("term")), "term", bitmaps.members(holding.select("term")))
+    met = terms.join(holding, "term").join(entities, "copy").where(F.col("holding") <= F.col("most"))
+    met = stored(met.select("copy", "entity", "term", "holding", "information"), "met")
+    linked = met.groupBy("entity", "term", "holding", "information").agg(F.count("*").alias("together"))
     # log P(entity | term) above log P(entity), as a share of the entity's information.
-    information = -F.log2(F.col("n") / F.lit(max(total, 1)))
-    share = 1 + F.log2(F.least(F.col("together") / F.col("holding"), F.lit(1.0))) / F.greatest(information, F.lit(1e-9))
-    revealing = joint.join(holding, "term").join(entities, "entity").withColumn("share", share).where(F.col("share") >= generalise)
-    revealing = stored(revealing.select("entity", "term", (F.col("share") >= remove).alias("gone")), "revealing")
-    held = mentions.select("key", "entity").distinct().join(revealing, "entity").groupBy("key", "term").agg(F.max("gone").alias("gone"))
-    return stored(held.where("key is not null").groupBy("key").agg(F.collect_list(F.struct("term", "gone")).alias("terms")), "terms")
+    share = (1 + F.log2(F.col("together") / F.col("holding")) / F.col("information")) * F.col("together") / (F.col("together") + DOUBT)
+    revealing = linked.select("entity", "term", share.alias("share")).where(F.col("share") >= generalise)
+    held = met.join(revealing, ["entity", "term"]).groupBy("copy", "term").agg((F.max("share") >= remove).alias("gone"))
+    return stored(held.groupBy("copy").agg(F.collect_list(F.struct("term", "gone")).alias("terms")), "terms")
 
 
-def _document_terms(batches: Iterator[pa.RecordBatch], wanted: bitmaps.Bitmap) -> Iterator[pa.RecordBatch]:
-    """How many documents of each block hold each wanted word."""
+def _document_terms(batches: Iterator[pa.RecordBatch], wanted: bitmaps.Bitmap, copied: bitmaps.Bitmap) -> Iterator[pa.RecordBatch]:
+    """How many texts of each block hold each wanted word; those that have copies are listed one by one."""
     for batch in batches:
-        for _, data, offsets in words.blocks(batch.column("text")):
+        again, copies = copied.holds(batch.column("copy")), batch.column("copy").to_numpy()
+        for row, data, offsets in words.blocks(batch.column("text")):
             found = words.split(data, offsets, lower=True)
             hit = bitmaps.found(wanted.value, found.hashes)
-            _, keys = words.distinct_rows(np.repeat(np.arange(len(offsets) - 1), found.counts())[hit], found.hashes[hit])
-            keys, counts = np.unique(keys, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))], ["term", "n"])
+            text, keys = words.distinct_rows(np.repeat(np.arange(len(offsets) - 1), found.counts())[hit], found.hashes[hit])
+            apart = again[row + text]
+            single, counts = np.unique(keys[~apart], return_counts=True)
+            copy, listed = words.distinct_rows(copies[row + text[apart]], keys[apart])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate([single, listed]).view(np.int64)),
+                    pa.array(np.concatenate([np.zeros(len(single), np.int64), copy]), mask=np.arange(len(single) + len(copy)) < len(single)),
+                    pa.array(np.concatenate([counts, np.ones(len(copy))]).astype(np.int64)),
+                ],
+                ["term", "copy", "n"],
+            )
 
 
 def _term_spans(text: str, terms: dict[int, bool], taken: list[Span]) -> list[Span]:
@@ -159,19 +185,16 @@ def rewrite(text: str, spans: list[Span]) -> str:
     return "".join([*out, text[last:]])
 
 
-def sanitise(
-    docs: DataFrame, generalise: float = 0.75, remove: float = 0.9, least: int = 5, text: str = "text", key: str = "doc_id", spans: str = "spans"
-) -> DataFrame:
+def sanitise(docs: DataFrame, generalise: float = 0.75, remove: float = 0.9, text: str = "text", spans: str = "spans") -> DataFrame:
     """docs with entities and revealing terms replaced in the text, and with their spans in the text as it was.
 
     spans is an array of (kind, start, end) in characters, end exclusive: by kind
     as listed in KINDS, then `term` and `removed`, each from the start on.  A null
-    text stays null and has none.  Rows with a null key lose entities, but no
-    terms.  A column already named like `spans` is replaced.
+    text stays null and has none.  A column already named like `spans` is replaced.
     """
     small_batches(docs.sparkSession)
     docs = docs.drop(spans)
-    found = disclosing_terms(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), generalise, remove, least)
+    found = disclosing_terms(docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("copy")), generalise, remove)
 
     @F.pandas_udf("text string, spans array<struct<kind: string, start: int, end: int>>")
     def run(texts: pd.Series, terms: pd.Series) -> pd.DataFrame:
@@ -184,8 +207,8 @@ def sanitise(
             rows.append((rewrite(value, spans) if spans else value, [{"kind": k, "start": a, "end": b} for k, a, b in spans]))
         return pd.DataFrame(rows, columns=["text", "spans"])
 
-    found = found.select(F.col("key").alias("_key"), F.col("terms").alias("_terms"))
-    if found.count() <= BROADCAST_ROWS:
+    found = found.select(F.col("copy").alias("_copy"), F.col("terms").alias("_terms"))
+    if (found.agg(F.sum(F.size("_terms"))).first()[0] or 0) <= BROADCAST_TERMS:
         found = F.broadcast(found)
-    done = docs.join(found, F.col(key) == F.col("_key"), "left").withColumn("_done", run(F.col(text), F.col("_terms")))
+    done = docs.join(found, F.xxhash64(text) == F.col("_copy"), "left").withColumn("_done", run(F.col(text), F.col("_terms")))
     return done.withColumns({text: F.col("_done.text"), spans: F.col("_done.spans")}).select(*docs.columns, spans)

@@ -160,6 +160,15 @@ def test_revealing_terms(spark):
     assert all(done[100 + i].text == rows[10 + i][1] and not done[100 + i].spans for i in range(90)) and done[999].text is None
 
 
+def test_terms_of_rare_entities_and_far_terms_despite_copies(spark):
+    # Made-up people: one address in two texts, with a name far from it; one of the texts is copied.
+    far = " ".join(["filler"] * 30)
+    rows = [(i, f"Quimbly {far} {'one' if i else 'two'} note at jo@x.example", None, None) for i in (0, *[1] * 40)]
+    rows += [(100 + i, f"{far} one two note at item {i}", None, None) for i in range(200)]
+    done = privacy.sanitise(spark.createDataFrame(rows, SCHEMA)).where("doc_id < 100").collect()
+    assert len(done) == 41 and all("Quimbly" not in r.text and far in r.text and "note at [email]" in r.text for r in done)
+
+
 def test_language_model(docs):
     scored = _rows(language.score(docs, F.col("doc_id") % 7 != 2))
     tokens = {i: WORD.findall((t or "").lower()) + [""] for i, t in enumerate(_texts())}
