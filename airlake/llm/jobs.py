@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlake.llm import bpe, language, mixing, passages, privacy, quality, resharding, similarity, vectors, warc
+from airlake.llm import bpe, exact, language, mixing, passages, privacy, quality, resharding, sampling, similarity, vectors, warc, whitening
 from airlake.session import run_dir
 
 
@@ -92,12 +92,31 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.near_duplicates(_table(spark, folder, "documents"))
 
 
-def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The 5 vectors with the largest inner products for every fiftieth, in units of 1/256."""
-    rows = _table(spark, folder, "embeddings")
+def _scaled_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings with their components in units of 1/256, rounded down; null where one is null or not finite."""
     finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     scaled = F.when(finite, F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))))
-    return vectors.nearest(rows.withColumn("vector", scaled), F.col("vec_id") % 50 == 0, 5)
+    return _table(spark, folder, "embeddings").withColumn("vector", scaled)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 vectors with the largest inner products for every fiftieth, in units of 1/256."""
+    return vectors.nearest(_scaled_vectors(spark, folder), F.col("vec_id") % 50 == 0, 5)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors, in units of 1/256, along their 4 leading components at equal variance."""
+    return whitening.whiten(_scaled_vectors(spark, folder))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the id that stays of those with the same text."""
+    return exact.duplicate_groups(_table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the ranks of the 5 % drawn by it."""
+    return sampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
 def sanitised_documents(spark: SparkSession, folder: str) -> DataFrame:
