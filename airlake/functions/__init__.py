@@ -10,6 +10,7 @@ from airlake.functions.columns import (
     file_window_start,
     integer_text,
     number_text,
+    renamed,
     surrogate_key,
     trimmed,
     ts_date,
@@ -28,6 +29,7 @@ __all__ = [
     "file_window_start",
     "integer_text",
     "number_text",
+    "renamed",
     "surrogate_key",
     "trimmed",
     "ts_date",

@@ -6,6 +6,8 @@ boundaries are UTC whatever the session time zone is.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -125,3 +127,9 @@ def aqi_label(aqi: Column | str) -> Column:
 def trimmed(name: Column | str) -> Column:
     """Name without surrounding white space."""
     return F.regexp_replace(_col(name), r"^\s+|\s+$", "")
+
+
+def renamed(name: Column | str, names: Mapping[str, str]) -> Column:
+    """The new name of a site that has one, else its own; all renames apply at once."""
+    pairs = [F.lit(text) for pair in names.items() for text in pair]
+    return F.coalesce(F.create_map(*pairs)[_col(name)], _col(name)) if pairs else _col(name)

@@ -1,51 +1,63 @@
-"""The fact table: staged readings stored by UTC day, with upserts.
-
-Layout: Parquet partitioned by `day` (the UTC date of measurement_time;
-null-time rows go to the null partition), rows sorted by location within
-each file so Parquet statistics skip row groups on location filters.  The
-table also stores `ingest_end`, the batch a version came from, so a later
-merge can rank versions without going back to raw.
-
-Upsert on plain Parquet: read only the day partitions the new rows touch,
-union them with the new rows, keep the preferred version of each
-measurementid, and overwrite just those partitions (dynamic partition
-overwrite).  The key includes the reading time, so a row never moves
-between partitions, and the preferred version is the same whatever order
-batches arrive in, so merging a batch twice changes nothing.
+"""The fact table: staged readings stored by UTC day or month, with upserts.
+
+Layout: Parquet partitioned by the UTC date of measurement_time, or by the first
+day of its month where sites are few and days would make tiny files (null-time
+rows go to the null partition); rows are sorted by location within each file, so
+Parquet statistics skip row groups on location filters.  The table also stores
+`ingest_end`, the batch a version came from, so a later merge can rank versions
+without going back to raw.
+
+Upsert on plain Parquet: read only the partitions the new rows touch, union them
+with the new rows, keep the preferred version of each measurementid, and replace
+the partitions in which a row has changed.  The key includes the reading time,
+so a row never moves between partitions, and the preferred version is the same
+whatever order batches arrive in, so merging a batch twice changes nothing.  A
+merge that stops on its way is completed by the next one (airlake.storage).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from airlake.functions import ts_date
+from airlake.functions import ts_date, ts_month
 from airlake.operators.staging import keep_preferred
-from airlake.schemas import EMPTY_MARK_EPOCH, FACT_STORED_SCHEMA, STAGED_COLUMNS
+from airlake.schemas import EMPTY_MARK_EPOCH, POLLUTANTS, STAGED_COLUMNS, STAGED_SCHEMA
+from airlake.storage import StoredTable
 
-_STORED_COLUMNS = [f.name for f in FACT_STORED_SCHEMA.fields]
+# First UTC day of the partition that holds a reading.  Each grain is also the
+# name of its partition column.
+GRAINS: dict[str, Callable[[str], Column]] = {"day": ts_date, "month": ts_month}
 
 
-def with_day(staged: DataFrame) -> DataFrame:
-    return staged.withColumn("day", ts_date("measurement_time"))
+class Changes(NamedTuple):
+    """What a merge did to the table; a change of the batch alone is none."""
 
+    inserted: int
+    updated: int
+    days: int  # distinct UTC days of these rows, no time counting as one
 
-def _write(df: DataFrame, path: str, dynamic: bool) -> None:
-    (
-        df.select(*_STORED_COLUMNS)
-        .hint("rebalance", "day")
-        .sortWithinPartitions("day", "location")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-        .partitionBy("day")
-        .parquet(path)
-    )
+
+def fact_table(path: str, grain: str = "day") -> StoredTable:
+    """The fact table at `path`, partitioned by 'day' or 'month'."""
+    stored = [*STAGED_SCHEMA.fields, T.StructField("ingest_end", T.LongType()), T.StructField(grain, T.DateType())]
+    return StoredTable(path, T.StructType(stored), "measurementid", by=grain, order=("location",))
 
 
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The stored fact table with its `ingest_end` and `day` columns."""
-    return spark.read.schema(FACT_STORED_SCHEMA).option("basePath", path).parquet(path)
+def partitioned(staged: DataFrame, grain: str) -> DataFrame:
+    """Staged rows with their partition column."""
+    return staged.withColumn(grain, GRAINS[grain]("measurement_time"))
+
+
+def read_fact(spark: SparkSession, path: str, grain: str = "day") -> DataFrame:
+    """The stored fact table with its `ingest_end` and partition column."""
+    return fact_table(path, grain).read(spark)
 
 
 def fact_rows(stored: DataFrame) -> DataFrame:
@@ -53,55 +65,99 @@ def fact_rows(stored: DataFrame) -> DataFrame:
     return stored.select(*STAGED_COLUMNS)
 
 
-def fact_exists(spark: SparkSession, path: str) -> bool:
-    """Whether the table holds data: at least one day partition.  Marker files
-    don't count, as some clusters write none."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and any(f.getPath().getName().startswith("day=") for f in fs.listStatus(hpath))
-
-
-def build_fact(staged: DataFrame, path: str) -> DataFrame:
+def build_fact(staged: DataFrame, path: str, grain: str = "day") -> DataFrame:
     """Writes staged rows (with `ingest_end`) as the whole fact table, replacing
     any previous table, and returns the stored table."""
-    _write(with_day(staged), path, dynamic=False)
-    return read_fact(staged.sparkSession, path)
-
+    table = fact_table(path, grain)
+    table.finish(staged.sparkSession)
+    table.write(partitioned(staged, grain))
+    return table.read(staged.sparkSession)
 
-def _touched(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored rows in the day partitions that the new rows touch.
 
-    Touched days are listed on the driver, one value per calendar day, so the
-    filter prunes partitions at planning time."""
-    listed = [r["day"] for r in new.select("day").distinct().collect()]
-    present = [d for d in listed if d is not None]
-    cond = F.col("day").isin(present) if present else F.lit(False)
-    if len(present) < len(listed):
-        cond = cond | F.col("day").isNull()
-    return stored.where(cond)
+def values_differ(a: str, b: str) -> Column:
+    """Whether the index or a pollutant differs between two structs of values; null equals null."""
+    return F.greatest(*[~F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in ("aqi", *POLLUTANTS)])
 
 
-def merge_into_fact(new_staged: DataFrame, path: str) -> DataFrame:
+def merge_readings(
+    new_staged: DataFrame,
+    path: str,
+    grain: str = "day",
+    announce: Callable[[list[dt.date | None]], None] | None = None,
+) -> Changes:
     """Upserts staged rows (with `ingest_end`) into the fact table at `path`,
-    creating it on the first run.  Only the touched day partitions are rewritten.
+    creating it on the first run.  Only partitions with a changed row are
+    replaced; `announce` is given their first days before that.
 
-    The new rows are used twice (to list touched days and in the merge), so
-    they are persisted for the duration of the merge; a lost executor's
-    blocks are recomputed from lineage."""
+    The new rows are used twice (to list the partitions they touch and in the
+    merge), so they are persisted for the duration of the merge; a lost
+    executor's blocks are recomputed from lineage."""
     spark = new_staged.sparkSession
-    if not fact_exists(spark, path):
-        return build_fact(new_staged, path)
-    new = with_day(new_staged).select(*_STORED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    table = fact_table(path, grain)
+    table.finish(spark)
+    columns = table.schema.names
+    new = partitioned(new_staged, grain).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        old = _touched(read_fact(spark, path), new)
-        payload = [c for c in _STORED_COLUMNS if c != "measurementid"]
-        merged = keep_preferred(
-            old.unionByName(new), ["measurementid"], "ingest_end", F.col("aqi"), payload
+        # One value per calendar day or month, so that the filter prunes partitions at planning time.
+        touched = [r[grain] for r in new.select(grain).distinct().collect()]
+        old = table.read(spark).where(table.within(touched))
+        versions = old.withColumn("_old", F.lit(True)).unionByName(new.withColumn("_old", F.lit(False)))
+        before = F.max(F.when(F.col("_old"), F.struct("ingest_end", "aqi", *POLLUTANTS))).alias("_before")
+        payload = [c for c in columns if c != "measurementid"]
+        merged = keep_preferred(versions, ["measurementid"], "ingest_end", F.col("aqi"), payload, [before])
+        merged = merged.withColumn("_now", F.struct("aqi", *POLLUTANTS))
+        change = (
+            F.when(F.col("_before").isNull(), "inserted")
+            .when(values_differ("_now", "_before"), "updated")
+            .when(~F.col("ingest_end").eqNullSafe(F.col("_before.ingest_end")), "newer batch")
         )
-        _write(merged, path, dynamic=True)
+        entry = table.prepare(merged.withColumn("change", change).select(*columns, "change"))
     finally:
         new.unpersist()
-    return read_fact(spark, path)
+    kind, day = F.col("change"), F.coalesce(ts_date("measurement_time"), F.lit("0001-01-01").cast("date"))
+    changed = (
+        spark.read.schema(T.StructType([*table.schema.fields, T.StructField("change", T.StringType())]))
+        .parquet(entry)
+        .where(kind.isNotNull())
+        .groupBy(grain)
+        .agg(
+            F.count_if(kind == "inserted").alias("inserted"),
+            F.count_if(kind == "updated").alias("updated"),
+            F.count_distinct(F.when(kind != "newer batch", day)).alias("days"),
+        )
+        .collect()
+    )
+    if changed:
+        partitions = [r[grain] for r in changed]
+        if announce:
+            announce(partitions)
+        table.apply(spark, entry, partitions)
+    else:
+        table.discard(spark, entry)
+    return Changes(*[sum(r[c] for r in changed) for c in Changes._fields])
+
+
+def merge_into_fact(new_staged: DataFrame, path: str, grain: str = "day") -> DataFrame:
+    """As merge_readings(), returning the stored table."""
+    merge_readings(new_staged, path, grain)
+    return read_fact(new_staged.sparkSession, path, grain)
+
+
+def correct_fact(keys: DataFrame, versions: DataFrame, path: str, grain: str = "day") -> list[dt.date | None]:
+    """Puts other versions in the place of stored rows, or takes them out.
+
+    `keys` (measurementid, measurement_time) names the rows, each once;
+    `versions` has the staged rows (with `ingest_end`) that now stand, for some
+    of them.  Returns the first days of the partitions it replaced."""
+    spark = keys.sparkSession
+    table = fact_table(path, grain)
+    table.finish(spark)
+    touched = [r[grain] for r in partitioned(keys, grain).select(grain).distinct().collect()]
+    if touched:
+        stored = table.read(spark).where(table.within(touched))
+        others = stored.join(keys.select("measurementid"), "measurementid", "left_anti")
+        table.replace(others.unionByName(partitioned(versions, grain).select(*table.schema.names)), touched)
+    return touched
 
 
 def high_water_mark(fact: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ rows is spread over all tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from airlake.functions import (
     file_location,
     integer_text,
     number_text,
+    renamed,
     surrogate_key,
 )
 from airlake.schemas import POLLUTANTS, STAGED_COLUMNS
@@ -43,9 +44,10 @@ def union_locations(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def with_batch(raw: DataFrame) -> DataFrame:
-    """Adds `location` and `ingest_end`, parsed from the landed file name."""
-    return raw.withColumn("location", file_location("source_file")).withColumn(
+def with_batch(raw: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
+    """Adds `location` and `ingest_end`, parsed from the landed file name.
+    `names` gives renamed sites' new names."""
+    return raw.withColumn("location", renamed(file_location("source_file"), names or {})).withColumn(
         "ingest_end", file_ingest_end("source_file")
     )
 
@@ -78,12 +80,13 @@ def keep_preferred(
     ingest_end: str,
     aqi: Column,
     payload: Sequence[str],
+    aggregates: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per key: the version ranking first by `preference`.
 
-    Output columns are the key, `ingest_end`, the pollutants and `payload`
+    Output columns are the key, `ingest_end`, the pollutants, `payload`
     (carried in the struct after the sort fields, so ties resolve
-    deterministically too).
+    deterministically too) and any further `aggregates` over the key's rows.
 
     The aggregate is partial on the map side: copies of a key (a file
     appended many times, a window boundary re-fetched on every run) are
@@ -94,18 +97,19 @@ def keep_preferred(
     best = F.min(
         F.struct(*preference(F.col(ingest_end), aqi), *[F.col(c).alias(c) for c in extra])
     ).alias("_best")
-    out = df.groupBy(*key).agg(best)
+    out = df.groupBy(*key).agg(best, *aggregates)
     return out.select(
         *key,
         (-F.col("_best._neg_ie")).alias(ingest_end),
         *[F.col(f"_best.{p}").alias(p) for p in POLLUTANTS],
         *[F.col(f"_best.{c}").alias(c) for c in extra],
+        *out.columns[len(key) + 1 :],
     )
 
 
-def dedup_readings(raw: DataFrame) -> DataFrame:
+def dedup_readings(raw: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
     """One raw row per (location, lon, lat, time), compared as exact text, values uncast."""
-    parsed = drop_null_keys(with_batch(raw))
+    parsed = drop_null_keys(with_batch(raw, names))
     payload = ["ingest_end", "aqi", *POLLUTANTS]
     out = keep_preferred(parsed, RAW_KEY, "ingest_end", integer_text("aqi"), payload)
     return out.select(*RAW_KEY, *payload)
@@ -129,13 +133,14 @@ def stage_deduped(deduped: DataFrame, keep_ingest_end: bool = False) -> DataFram
     return deduped.select(*cols)
 
 
-def stage_readings(raw: DataFrame, keep_ingest_end: bool = False) -> DataFrame:
+def stage_readings(raw: DataFrame, keep_ingest_end: bool = False, names: Mapping[str, str] | None = None) -> DataFrame:
     """Cleans raw readings: drop unkeyed rows, deduplicate, key, cast and label.
 
     Returns the 15 staged columns, plus `ingest_end` when asked (the fact
-    table stores it so later merges can rank versions).
+    table stores it so later merges can rank versions).  Sites in `names` get
+    their new name before readings are compared and keyed.
     """
-    return stage_deduped(dedup_readings(raw), keep_ingest_end)
+    return stage_deduped(dedup_readings(raw, names), keep_ingest_end)
 
 
 def null_key_rows(raw: DataFrame) -> DataFrame:

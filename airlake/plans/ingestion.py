@@ -7,10 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlake import storage
 from airlake.operators import staging
 from airlake.plans.store import replace_table
 from airlake.session import run_dir
-from airlake.sources import catalog, landing, responses
+from airlake.sources import catalog, fetch, landing, responses
+from airlake.sources.fetch import Provider
+from airlake.sources.recorded import recorded_provider
 from airlake.sources.tables import (
     api_responses,
     ingest_cursor,
@@ -84,8 +87,10 @@ def route_by_filename(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _land(resp: DataFrame, landing_dir: str) -> DataFrame:
+    """Lands the responses and returns their rows read back, without those of earlier runs."""
     landing.write_landing(landing.landed_rows(resp), landing_dir)
-    return landing.read_landing(resp.sparkSession, landing_dir)
+    name = landing.landed_file_name(F.col("location"), F.col("window_start"), F.col("window_end"))
+    return landing.read_landing(resp.sparkSession, landing_dir).join(resp.select(name.alias("source_file")), "source_file", "left_semi")
 
 
 def parquet_landing(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -120,10 +125,16 @@ def raw_compaction(spark: SparkSession, folder: str, out_dir: str | None = None)
     return landing.write_compacted(compacted, f"{base}/raw_readings")
 
 
-def _append_cursor(spark: SparkSession, advanced: DataFrame, log_dir: str, stamp: dt.datetime) -> DataFrame:
-    rows = advanced.select("location", "last_ingested_at", F.lit(stamp).alias("updated_at"))
-    rows.write.mode("append").parquet(log_dir)
-    return read_cursor(spark, log_dir).where(F.col("updated_at") == F.lit(stamp))
+def _append_cursor(advanced: DataFrame, log_dir: str, stamp: dt.datetime) -> DataFrame:
+    """Appends a run's marks to the cursor log and returns them read back."""
+    advanced.select("location", "last_ingested_at", F.lit(stamp).alias("updated_at")).write.mode("append").parquet(log_dir)
+    return read_cursor(advanced.sparkSession, log_dir).where(F.col("updated_at") == F.lit(stamp))
+
+
+def cursor_log(spark: SparkSession, folder: str, log_dir: str) -> DataFrame:
+    """The given cursor log with the marks that runs have appended below log_dir."""
+    given = ingest_cursor(spark, folder)
+    return given.unionByName(read_cursor(spark, log_dir)) if storage.names(spark, log_dir) else given
 
 
 def cursor_advance(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -132,10 +143,7 @@ def cursor_advance(spark: SparkSession, folder: str, out_dir: str | None = None)
     base = out_dir or run_dir(spark, "cursor_advance")
     resp = api_responses(spark, folder)
     _land(resp, f"{base}/landing")
-    log_dir = f"{base}/ingest_cursor"
-    ingest_cursor(spark, folder).write.mode("overwrite").parquet(log_dir)
-    stamp = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    return _append_cursor(spark, landing.cursor_advance(resp), log_dir, stamp)
+    return _append_cursor(landing.cursor_advance(resp), f"{base}/ingest_cursor", dt.datetime.now(dt.timezone.utc))
 
 
 def ingest_run(
@@ -152,15 +160,28 @@ def ingest_run(
     after the run.
     """
     base = out_dir or run_dir(spark, "ingest_run")
+    log_dir = f"{base}/ingest_cursor"
     resp = api_responses(spark, folder)
-    cursor = ingest_cursor(spark, folder)
-    replace_table(catalog.request_plan(locations(spark, folder), cursor, run_end), f"{base}/request_plan")
+    plan = catalog.request_plan(locations(spark, folder), cursor_log(spark, folder, log_dir), run_end)
+    replace_table(plan, f"{base}/request_plan")
     replace_table(responses.ingest_audit(resp), f"{base}/ingest_audit")
     _append_raw(_land(resp, f"{base}/landing"), base)
-    log_dir = f"{base}/ingest_cursor"
-    cursor.write.mode("overwrite").parquet(log_dir)
-    stamp = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    _append_cursor(spark, landing.cursor_advance(resp), log_dir, stamp)
-    log = read_cursor(spark, log_dir)
+    stamp = dt.datetime.now(dt.timezone.utc)
+    _append_cursor(landing.cursor_advance(resp), log_dir, stamp)
     seen = resp.select("location", F.lit(None).cast("bigint").alias("last_ingested_at"), F.lit(stamp).alias("updated_at"))
-    return landing.cursor_after_run(log, seen)
+    return landing.cursor_after_run(cursor_log(spark, folder, log_dir), seen)
+
+
+def history_fetch(
+    spark: SparkSession, folder: str, run_end: int = DEFAULT_RUN_END, provider: Provider | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Sends every planned request to the provider, once, and stores the answers.
+
+    By default the folder's recorded responses answer in place of the real
+    service.  Returns each request with its status, body and number of readings."""
+    plan = request_plan(spark, folder, run_end)
+    targets = fetch.request_targets(plan, location_catalog(spark, folder))
+    ask = provider or recorded_provider(api_responses(spark, folder))
+    answers = replace_table(ask(targets), f"{out_dir or run_dir(spark, 'history_fetch')}/answers")
+    readings = F.coalesce(responses.readings_count(F.col("body")), F.lit(0)).alias("readings")
+    return answers.select("location", "window_start", "window_end", F.col("http_status").cast("int"), readings, "body")

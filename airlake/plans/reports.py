@@ -13,11 +13,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from airlake.functions import file_location, integer_text
-from airlake.operators import daily, profiles, staging, yoy
+from airlake.operators import daily, neighbours, profiles, staging, trends, yoy
 from airlake.plans.store import replace_table
 from airlake.schemas import DAILY_POLLUTANTS, POLLUTANTS
 from airlake.session import run_dir
-from airlake.sources.tables import raw_readings
+from airlake.sources.catalog import location_catalog
+from airlake.sources.tables import locations, raw_readings
 
 
 def staged_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,3 +198,20 @@ def distinct_readings_approx(spark: SparkSession, folder: str) -> DataFrame:
 def day_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Hours covered per location-day and whether the day is complete."""
     return profiles.day_completeness(staged_readings(spark, folder))
+
+
+def report_restatements(spark: SparkSession, folder: str, lag: int = 7) -> DataFrame:
+    """Daily averages as first reported, `lag` days after the date's start, beside today's values."""
+    return trends.report_restatements(raw_readings(spark, folder), lag)
+
+
+def pollution_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Long-term change of each pollutant per location and year, free of the seasons."""
+    return trends.pollution_trend(monthly_avg(spark, folder))
+
+
+def neighbour_comparison(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Each site's monthly averages beside those of its k nearest sites, to find sensors that drift."""
+    # The averages are used several times, so they are written once.
+    monthly = replace_table(monthly_avg(spark, folder), f"{run_dir(spark, 'neighbours')}/monthly_avg")
+    return neighbours.neighbour_comparison(monthly, location_catalog(locations(spark, folder)), k)

@@ -23,7 +23,7 @@ def expand(text: str) -> str:
     lines = []
     for line in text.splitlines():
         if line.startswith(_INCLUDE):
-            lines.append(_text("_" + line[len(_INCLUDE):].strip()).rstrip())
+            lines.append(expand(_text("_" + line[len(_INCLUDE):].strip()).rstrip()))
         else:
             lines.append(line)
     return "\n".join(lines)

@@ -12,6 +12,3 @@ def replace_table(df: DataFrame, path: str, schema: T.StructType | None = None)
     spark = df.sparkSession
     return spark.read.schema(schema or df.schema).parquet(path)
 
-
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)

@@ -95,14 +95,4 @@ STAGED_SCHEMA = T.StructType(
 
 STAGED_COLUMNS = [f.name for f in STAGED_SCHEMA.fields]
 
-# The stored fact table adds the batch end (for later merges) and the day
-# partition column.
-FACT_STORED_SCHEMA = T.StructType(
-    [
-        *STAGED_SCHEMA.fields,
-        T.StructField("ingest_end", T.LongType()),
-        T.StructField("day", T.DateType()),
-    ]
-)
-
 RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]

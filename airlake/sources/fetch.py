@@ -28,6 +28,10 @@ from pyspark.sql import functions as F
 # a status of None means no answer (timeout or connection failure).
 Transport = Callable[[str, float, float, int, int], tuple]
 
+# Requests (location, latitude, longitude, window_start, window_end) -> answers, in the
+# columns of FETCHED_SCHEMA, one for each request.
+Provider = Callable[[DataFrame], DataFrame]
+
 FETCHED_SCHEMA = (
     "location string, window_start bigint, window_end bigint, "
     "requested_at timestamp, http_status int, body string"
@@ -69,6 +73,9 @@ def request_targets(plan: DataFrame, catalog: DataFrame) -> DataFrame:
 def history_fetch(targets: DataFrame, transport_factory: Callable[[], Transport], tasks: int | None = None) -> DataFrame:
     """Sends every planned request from the executors and keeps status and body.
 
+    A site without coordinates can't be asked for and gets no answer.  Each
+    action on the result sends the requests again, so store it first.
+
     `tasks` bounds the number of concurrent fetch tasks (and so the request
     rate against the provider); by default the plan's own partitioning is used."""
     if tasks:
@@ -84,7 +91,8 @@ def history_fetch(targets: DataFrame, transport_factory: Callable[[], Transport]
         for pdf in batches:
             out = []
             for r in pdf.itertuples(index=False):
-                status, body = call(r.location, r.latitude, r.longitude, int(r.window_start), int(r.window_end))
+                placed = pd.notna(r.latitude) and pd.notna(r.longitude)
+                status, body = call(r.location, r.latitude, r.longitude, int(r.window_start), int(r.window_end)) if placed else (None, None)
                 out.append((r.location, int(r.window_start), int(r.window_end),
                             dt.datetime.now(dt.timezone.utc), status, body))
             frame = pd.DataFrame(out, columns=["location", "window_start", "window_end", "requested_at", "http_status", "body"])
@@ -94,3 +102,8 @@ def history_fetch(targets: DataFrame, transport_factory: Callable[[], Transport]
     cols = targets.select("location", "latitude", "longitude", "window_start", "window_end")
     fetched = cols.mapInPandas(fetch, FETCHED_SCHEMA)
     return fetched.withColumn("request_id", F.monotonically_increasing_id())
+
+
+def http_provider(url_template: str, tasks: int | None = None, **options) -> Provider:
+    """The history service behind an HTTPS endpoint; `options` go to http_transport()."""
+    return lambda requests: history_fetch(requests, http_transport(url_template, **options), tasks)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlake.functions import ts_date
+from airlake.functions import ts_month
 from airlake.operators import daily, facts, staging
+from airlake.plans.warehouse import daily_table
 from airlake.schemas import RAW_SCHEMA
 
 
@@ -36,6 +37,7 @@ def stream_to_fact(
     fact_path: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
+    grain: str = "day",
 ) -> DataFrame:
     """Stages every raw file not yet consumed and upserts it into the fact
     table, one micro-batch at a time, then stops (available-now trigger).
@@ -44,14 +46,15 @@ def stream_to_fact(
     one stopped.  Each micro-batch is staged on its own and merged by
     measurementid with the same preference as a full build, so the final
     table equals a full build whatever the batch boundaries or arrival order.
+    `grain` is the fact table's partitioning: 'month' where sites are few.
     Returns the fact table's staged columns.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        facts.merge_into_fact(staging.stage_readings(batch, keep_ingest_end=True), fact_path)
+        facts.merge_readings(staging.stage_readings(batch, keep_ingest_end=True), fact_path, grain)
 
     _run(_raw_stream(spark, raw_dir, max_files_per_trigger), upsert, checkpoint_dir, "stream_to_fact")
-    return facts.fact_rows(facts.read_fact(spark, fact_path))
+    return facts.fact_rows(facts.read_fact(spark, fact_path, grain))
 
 
 def stream_daily_avg(
@@ -70,33 +73,15 @@ def stream_daily_avg(
     partitions only, and those month partitions of the report are replaced.
     """
     fact_path = f"{state_dir}/fct_pollution_data"
-    report_path = f"{state_dir}/daily_pollution"
+    report = daily_table(f"{state_dir}/daily_pollution")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         staged = staging.stage_readings(batch, keep_ingest_end=True)
-        months = [
-            r["m"] for r in staged.select(F.trunc(ts_date("measurement_time"), "month").alias("m")).distinct().collect()
-        ]
-        facts.merge_into_fact(staged, fact_path)
-        stored = facts.read_fact(spark, fact_path)
-        dated = [m for m in months if m is not None]
-        cond = F.trunc("day", "month").isin(dated) if dated else F.lit(False)
-        if len(dated) < len(months):
-            cond = cond | F.col("day").isNull()
-        touched = facts.fact_rows(stored.where(cond))
-        report = daily.daily_pollution_all(touched).withColumn("month", F.trunc("date", "month"))
-        # A row without a pollutant makes sure that a month whose last value is
-        # gone still gets its partition replaced.
-        emptied = spark.createDataFrame([(m,) for m in months], "month date")
-        report = report.unionByName(emptied, allowMissingColumns=True)
-        (
-            report.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(report_path)
-        )
+        months = [r["m"] for r in staged.select(ts_month("measurement_time").alias("m")).distinct().collect()]
+        facts.merge_into_fact(staged, fact_path, "month")
+        table = facts.fact_table(fact_path, "month")
+        touched = table.read(spark).where(table.within(months))
+        report.replace(daily.daily_pollution_all(touched).withColumn("month", F.trunc("date", "month")), months)
 
     _run(_raw_stream(spark, raw_dir, max_files_per_trigger), refresh, checkpoint_dir, "stream_daily_avg")
-    schema = "date date, location string, pollutant string, daily_avg double, month date"
-    report = spark.read.schema(schema).parquet(report_path).where("pollutant is not null")
-    return report.select("date", "location", "pollutant", "daily_avg")
+    return report.read(spark).select("date", "location", "pollutant", "daily_avg")
