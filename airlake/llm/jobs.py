@@ -50,16 +50,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to WARC archives, read back and assembled: what each capture's response holds."""
     path = run_dir(spark, "warc")
     warc.write_captures(_table(spark, folder, "pages"), path, "2025-01-01T00:00:00Z")
-    captures = warc.assemble(warc.read_records(spark, path))
-    fields = captures.select("response.*", F.col("metadata.block").alias("metadata"))
-    number = lambda name: warc.http_header(F.concat(F.lit("\r\n"), F.col("metadata").cast("string")), name).cast("long")
-    return fields.select(
-        number("page-id").alias("page_id"),
-        warc.http_header(F.col("block"), "Content-Length").cast("long").alias("payload_bytes"),
-        "payload_digest",
-        "record_type",
-        number("holder-id").alias("refers_to"),
-        "target_uri",
+    captures = warc.payloads(warc.assemble(warc.read_records(spark, path)))
+    page = lambda metadata: warc.http_header(F.concat(F.lit("\r\n"), F.col(metadata).cast("string")), "page-id").cast("long")
+    return captures.select(
+        page("metadata").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to_metadata").alias("refers_to"), "target_uri"
     )
 
 

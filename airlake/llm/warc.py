@@ -146,3 +146,29 @@ def http_header(block: Column, name: str) -> Column:
     """A header's value from an HTTP message, looked for in its head only."""
     head = F.substring_index(block.cast("string"), "\r\n\r\n", 1)
     return F.nullif(F.regexp_extract(head, rf"(?i)\r\n{name}: ([^\r]*)", 1), F.lit(""))
+
+
+def http_payload(block: Column) -> Column:
+    """What follows an HTTP message's head, as binary."""
+    head = F.substring_index(block.cast("string"), "\r\n\r\n", 1)
+    return F.substring(block, F.octet_length(head) + 5, F.octet_length(block))
+
+
+def payloads(captures: DataFrame) -> DataFrame:
+    """record_id, record_type, target_uri, metadata, payload_bytes and payload_digest of
+    every capture, and refers_to_metadata, that of the response a revisit names.
+
+    Sizes and digests are taken from the payloads as they were read.  A revisit
+    has those of its response, or null if the archives don't hold it.
+    """
+    payload = http_payload(F.col("response.block"))
+    measured = captures.select("response.*", F.col("metadata.block").alias("metadata"), payload.alias("payload"))
+    measured = measured.select(
+        "record_id", "record_type", "target_uri", "refers_to", "metadata",
+        F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"),
+    )
+    measured = stored(measured, "captures")
+    own = measured.where("record_type = 'response'").withColumn("refers_to_metadata", F.lit(None).cast("binary"))
+    held = own.select(F.col("record_id").alias("refers_to"), F.col("metadata").alias("refers_to_metadata"), "payload_bytes", "payload_digest").dropDuplicates(["refers_to"])
+    again = measured.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(held, "refers_to", "left")
+    return own.unionByName(again).drop("refers_to")
