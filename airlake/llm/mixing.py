@@ -102,9 +102,11 @@ def emit(docs: DataFrame, mixed: DataFrame, text: str = "text", key: str = "doc_
     Columns are those of docs.  A document taken for no words is left out, also
     one that has none.  Keys must be distinct.
     """
-    plan = mixed.where("taken > 0").select(key, "size", "taken")
+    plan = mixed.where("taken > 0").select(F.col(key).alias("key"), "size", "taken")
     times = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
-    rows = docs.join(plan, key).withColumn("epoch", F.explode(times))
+    # Whole rows travel as one column, so theirs may have any names.
+    rows = docs.select(F.col(key).alias("key"), F.struct("*").alias("doc")).join(plan, "key").withColumn("epoch", F.explode(times))
     words = F.least(F.col("size"), F.col("taken") - (F.col("epoch") - 1) * F.col("size"))
-    cut = F.when(words < F.col("size"), first_words(F.col(text), words)).otherwise(F.col(text))
-    return rows.withColumn(text, cut).select(*docs.columns)
+    whole = F.col("doc").getField(text)
+    cut = F.when(words < F.col("size"), first_words(whole, words)).otherwise(whole)
+    return rows.select(*[cut.alias(c) if c == text else F.col("doc").getField(c).alias(c) for c in docs.columns])
