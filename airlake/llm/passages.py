@@ -43,9 +43,9 @@ def whole_copies(docs: DataFrame) -> Callable[[pa.RecordBatch], np.ndarray]:
     texts = stored(docs.where("hash is not null").select("key", "hash", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")), "texts")
     firsts = stored(texts.groupBy("a", "b").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").drop("last"), "firsts")
     copies = stored(texts.join(firsts, ["a", "b"]).where("first < key").select("key", "hash"), "copies")
-    in_copies = bitmaps.members(copies.select("hash"))
-    chance = bitmaps.matching(texts.select("key", "hash"), "hash", in_copies).join(copies.select("key"), "key", "left_anti")
-    by_chance = bitmaps.members(chance.select("hash"))
+    in_copies = bitmaps.members(copies.select("hash"), copies.count())
+    chance = stored(bitmaps.matching(texts.select("key", "hash"), "hash", in_copies).join(copies.select("key"), "key", "left_anti"), "chance")
+    by_chance = bitmaps.members(chance.select("hash"), chance.count())
 
     def test(batch: pa.RecordBatch) -> np.ndarray:
         sure = in_copies.holds(batch.column("hash"))
@@ -62,6 +62,8 @@ def repeated_windows(docs: DataFrame, least: int, is_copy: Callable[[pa.RecordBa
     docs has the columns key, text and hash.
     """
     block = (least + 1) // 2
+    # A word takes about six bytes.
+    bits = bitmaps.bits_for((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (6 * block))
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch.filter(pa.array(~is_copy(batch))) for batch in batches)
@@ -71,7 +73,7 @@ def repeated_windows(docs: DataFrame, least: int, is_copy: Callable[[pa.RecordBa
             text, at, keys = _pairs(found.first, found.hashes, block)
             yield keys[(at - found.first[text]) % block == 0]
 
-    index = bitmaps.build(docs.mapInArrow(lambda b: bitmaps.pack(anchors(b)), bitmaps.SCHEMA))
+    index = bitmaps.build(docs.mapInArrow(lambda b: bitmaps.pack(anchors(b), bits), bitmaps.SCHEMA), bits)
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for _, _, found in _blocks(distinct(batches)):
@@ -80,7 +82,7 @@ def repeated_windows(docs: DataFrame, least: int, is_copy: Callable[[pa.RecordBa
             yield words.distinct_rows(text[hit], keys[hit])[1]
 
     # Anchors met in two documents; chance hits are sorted out below.
-    shared = bitmaps.build(docs.mapInArrow(lambda b: bitmaps.pack(probes(b)), bitmaps.SCHEMA), least=2)
+    shared = bitmaps.build(docs.mapInArrow(lambda b: bitmaps.pack(probes(b), bits), bitmaps.SCHEMA), bits, least=2)
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, _, found in _blocks(distinct(batches)):
@@ -117,7 +119,7 @@ def remove_repeats(docs: DataFrame, least: int = 13, text: str = "text", key: st
     repeats = stored(repeated_windows(docs.where("key is not null"), least, is_copy).groupBy("key").agg(F.collect_list("window").alias("windows")), "repeats")
 
     # Only texts that lose something, and a few by chance, are moved to meet their repeats.
-    touched = bitmaps.members(repeats.select(F.xxhash64("key")))
+    touched = bitmaps.members(repeats.select(F.xxhash64("key")), repeats.count())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, found in _blocks(batches):

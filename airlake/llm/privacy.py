@@ -26,8 +26,9 @@ from airlake.llm import bitmaps, words
 from airlake.llm.storage import small_batches, stored
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Texts that speak against a link, besides those that show it: a term met once with an entity is generalised at most.
-DOUBT = 0.25
+#: Texts that speak against a link, besides those that show it.  Most texts have words of their own, so one
+#: text that holds a term and an entity proves nothing; two that nobody else shares are enough to generalise it.
+DOUBT = 0.5
 #: Up to so many revealing terms are broadcast; more are joined by a shuffle.
 BROADCAST_TERMS = 300_000
 
@@ -120,16 +121,17 @@ def disclosing_terms(docs: DataFrame, generalise: float, remove: float) -> DataF
     information = F.log2(total / F.col("n"))
     # More texts than this can't hold a term that reveals the entity, even if it stands in all of the entity's.
     most = F.col("n") * F.pow(F.lit(2.0), information * (1 - generalise * (1 + DOUBT / F.col("n")))) * (1 + 1e-9)
-    entities = stored(entities.withColumns({"information": information, "most": most}), "entities")
+    entities = stored(entities.withColumns({"information": information, "most": most}).where("most >= 1"), "entities")
+    holders = stored(holders.join(entities.select("copy").distinct(), "copy", "left_semi"), "holders")
 
-    wanted = bitmaps.members(holders.select(F.explode("terms").alias("term")).distinct())
-    copied = bitmaps.members(texts.where("n > 1").select("copy"))
+    wanted = bitmaps.members(holders.select(F.explode("terms").alias("term")).distinct(), holders.agg(F.sum(F.size("terms"))).first()[0] or 0)
+    copied = bitmaps.members(texts.where("n > 1").select("copy"), texts.where("n > 1").count())
     counts = docs.mapInArrow(lambda batches: _document_terms(batches, wanted, copied), "term long, copy long, n long")
     counts = counts.groupBy("term", "copy").agg(F.sum("n").alias("n"))
     holding = counts.groupBy("term").agg(F.sum(F.when(F.col("copy").isNull(), F.col("n")).otherwise(1)).alias("holding"))
     holding = stored(holding.where(F.col("holding") <= F.lit(entities.agg(F.max("most")).first()[0] or 0.0)), "holding")
 
-    terms = bitmaps.matching(holders.select("copy", F.explode("terms").alias("term")), "term", bitmaps.members(holding.select("term")))
+    terms = bitmaps.matching(holders.select("copy", F.explode("terms").alias("term")), "term", bitmaps.members(holding.select("term"), holding.count()))
     met = terms.join(holding, "term").join(entities, "copy").where(F.col("holding") <= F.col("most"))
     met = stored(met.select("copy", "entity", "term", "holding", "information"), "met")
     linked = met.groupBy("entity", "term", "holding", "information").agg(F.count("*").alias("together"))

@@ -100,7 +100,7 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, least:
     pairs = stored(_overlap_bound(pairs, least), "candidates")
 
     # Only texts that have a candidate, and a few by chance, are split again and moved.
-    wanted = bitmaps.members(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().select(F.xxhash64("key")))
+    wanted = bitmaps.members(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().select(F.xxhash64("key")), 2 * pairs.count())
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = (batch.filter(pa.array(wanted.holds(batch.column("hash")))) for batch in batches)

@@ -113,6 +113,12 @@ def test_mixing_meets_targets(docs, empty):
     assert mixing.mix(empty, [1]).count() == 0
 
 
+def test_mixed_documents_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", 77, 5, 6), (2, "c d e f g h", "y", 77, 5, 6)], "doc_id long, text string, source string, epoch int, size int, taken int")
+    emitted = mixing.emit(docs, mixing.mix(docs, [5, 1])).collect()
+    assert len(emitted) > 2 and {tuple(r)[3:] for r in emitted} == {(77, 5, 6)}
+
+
 def test_flow_moves_only_the_surplus():
     flow = resharding.cheapest_flow([10, 2, 6], [6, 6, 6])
     assert [sum(row) for row in flow] == [10, 2, 6] and sum(flow[i][i] for i in range(3)) == 14
@@ -151,12 +157,27 @@ def test_archives(spark, tmp_path):
     assert bytes(rows["http://h/3"].response.block).endswith(html[3].encode()) and all(r.request and r.metadata for r in rows.values())
 
 
+def test_payloads_are_measured_as_read(spark, tmp_path):
+    html = ["<p>a</p>", "<p>a</p>", "é", None]
+    pages = spark.createDataFrame([(i, f"http://h/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    warc.write_captures(pages, f"{tmp_path}/warc", "2025-01-01T00:00:00Z")
+    records = warc.read_records(spark, f"{tmp_path}/warc")
+    sha1 = lambda data: base64.b32encode(hashlib.sha1(data).digest()).decode()
+    found = lambda r: {x.target_uri[-1]: (x.payload_bytes, x.payload_digest) for x in warc.payloads(warc.assemble(r)).collect()}
+    assert found(records) == {str(i): (len((h or "").encode()), sha1((h or "").encode())) for i, h in enumerate(html)}
+    # A response damaged on disk shows in its own row and in that of its revisit.
+    damaged = records.withColumn("block", F.when(F.col("target_uri").endswith("1"), F.expr("substring(block, 1, length(block) - 1)")).otherwise(F.col("block")))
+    assert found(damaged)["1"] == found(damaged)["0"] == (7, sha1(b"<p>a</p"))
+
+
 def test_revealing_terms(spark):
     # Made-up people: one word stands beside one address again and again, and nowhere else.
     rows = [(i, f"{'abcdefghij'[i] * 4} note {i} from Zorblax at jo@x.example about item {i}", None, None) for i in range(10)]
     rows += [(100 + i, f"a note about item {i} from someone", None, None) for i in range(90)] + [(999, None, None, None)]
     done = _rows(privacy.sanitise(spark.createDataFrame(rows, SCHEMA)))
     assert all("Zorblax" not in done[i].text and "jo@x" not in done[i].text and "[email]" in done[i].text for i in range(10))
+    # Every text has a word of its own, which reveals nothing.
+    assert all(f"{'abcdefghij'[i] * 4} note {i} from" in done[i].text for i in range(10))
     assert all(done[100 + i].text == rows[10 + i][1] and not done[100 + i].spans for i in range(90)) and done[999].text is None
 
 
