@@ -32,8 +32,8 @@ SCHEMA = "segment int, places binary"
 
 
 def bits_for(keys: int) -> int:
-    """How many bits, as a power of two, suit so many keys: one other key in 16 to 32 is found by chance, more where BITS is too few."""
-    return min(BITS, max(16, (16 * keys).bit_length()))
+    """How many bits, as a power of two, suit so many keys: one other key in 32 to 64 is found by chance, more where BITS is too few."""
+    return min(BITS, max(16, (32 * keys).bit_length()))
 
 
 def place(keys: np.ndarray, bits: int = BITS) -> np.ndarray:
