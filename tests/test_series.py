@@ -83,3 +83,14 @@ def test_episodes_do_not_depend_on_bucket_size(spark, sf0001):
     by_day = series.threshold_alerts(staged).collect()
     by_hour = series.threshold_alerts(staged, bucket_seconds=3600).collect()
     assert sorted(map(tuple, by_day)) == sorted(map(tuple, by_hour))
+
+
+def test_anomaly_flags_brute_force(spark, sf0001, staged_pdf):
+    grouped = staged_pdf.groupby([staged_pdf.location, staged_pdf.epoch % 86400 // 3600])[POLLUTANTS]
+    scores = ((staged_pdf[POLLUTANTS] - grouped.transform("mean")) / grouped.transform("std")).where(grouped.transform("count") >= 20)
+    expected = {
+        (staged_pdf.location[i], int(staged_pdf.epoch[i]), p): scores[p][i] for p in POLLUTANTS for i in scores.index[scores[p].abs() > 3]
+    }
+    flags = series.anomaly_flags(reports.stage_readings(spark, sf0001), z=3, min_history=20)
+    found = {(r.location, r.epoch, r.pollutant): r.zscore for r in flags.selectExpr("*", "unix_seconds(measurement_time) AS epoch").collect()}
+    assert expected and found == pytest.approx(expected)
