@@ -1,7 +1,8 @@
 """Moving a corpus to new shard capacities with as few bytes copied as possible.
 
 The corpus is cut into blocks: documents of one old shard whose texts share a
-hash bucket, so that equal texts stay together.  Only the blocks' sizes reach
+hash bucket, so that equal texts stay together.  Only a text whose copies take
+more room than a whole shard has is cut up by key.  The blocks' sizes alone reach
 the driver; their number depends on the number of shards, not on the corpus.  A
 minimum-cost flow from old shards to new capacities says how many bytes go
 where, whole blocks are dealt out to match it, and only shards that gain or
@@ -66,15 +67,19 @@ def cheapest_flow(supply: list[int], capacity: list[int], cost: list[list[int]]
     return flow
 
 
+def equal_capacities(total: int, shards: int) -> list[int]:
+    return [total // shards + (j < total % shards) for j in range(shards)]
+
+
 def deal_blocks(blocks: list[tuple], shards: int, capacities: list[int] | None = None) -> list[tuple]:
     """(old_shard, bucket, piece, shard, first slot) for blocks given as (old_shard, bucket, piece, bytes, rows).
 
-    Largest first, each bucket goes where the flow still wants the most bytes
-    from its old shard.  A bucket above a sixty-fourth of a shard is dealt out
-    piece by piece.  Capacities are equal unless given.
+    Largest first, each bucket goes where it fits and the flow still wants the
+    most bytes from its old shard.  A bucket above a sixty-fourth of a shard is
+    dealt out piece by piece.  Capacities are equal unless given.
     """
     total = sum(b[3] for b in blocks)
-    capacities = capacities or [total // shards + (j < total % shards) for j in range(shards)]
+    capacities = capacities or equal_capacities(total, shards)
     supply = [0] * (max((b[0] for b in blocks), default=-1) + 1)
     buckets = defaultdict(list)
     for b in blocks:
@@ -91,7 +96,7 @@ def deal_blocks(blocks: list[tuple], shards: int, capacities: list[int] | None =
     for size, pieces in units:
         wants = wanted[pieces[0][0]]
         # The flow leads; a target that is full already waits for smaller blocks.
-        shard = max(range(shards), key=lambda j: (wants[j] > 0, min(wants[j], room[j]), room[j], -j))
+        shard = max(range(shards), key=lambda j: (size <= room[j], wants[j] > 0, min(wants[j], room[j]), room[j], -j))
         wants[shard] -= size
         room[shard] -= size
         for b in sorted(pieces):
@@ -107,22 +112,28 @@ def reshard(
 
     old_shard numbers the shard that holds a row now, from 0.  A row weighs its
     text's UTF-8 bytes plus one; a null text has none.  Rows with equal texts
-    stay in one shard if they were in one, unless their bucket is oversized.
-    Nulls in `key` are allowed; repeated rows are kept.  An empty table gives an
-    empty result.  Columns of docs with the new names are replaced.
+    stay in one shard if they were in one, unless together they weigh more than
+    the smallest new shard holds.  Nulls in `key` are allowed; repeated rows are
+    kept.  An empty table gives an empty result.  Columns of docs with the new
+    names are replaced.
     """
     content = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
-    docs = docs.withColumns(
-        {
-            "old_shard": old_shard.cast("int"),
-            "bucket": F.pmod(F.shiftright(content, 20), F.lit(BUCKETS)).cast("int"),
-            "piece": F.pmod(F.xxhash64(F.col(key)), F.lit(PIECES)).cast("int"),
-        }
-    ).drop("shard", "first_slot")
+    weights = docs.groupBy(content.alias("content")).agg(F.sum(text_bytes(text)).alias("bytes"))
+    total = docs.agg(F.sum(text_bytes(text))).first()[0] or 0
+    # Fewer than total / least texts can weigh so much.
+    least = min(capacities or equal_capacities(total, shards))
+    large = [r.content for r in weights.where(F.col("bytes") > least).collect()] if least else []
+    # A large text has a bucket of its own, in pieces by key; the others are told apart by content alone.
+    bucket, piece = F.pmod(F.shiftright(content, 20), F.lit(BUCKETS)), F.pmod(F.shiftright(content, 40), F.lit(PIECES))
+    for i, value in enumerate(large):
+        bucket = F.when(content == value, BUCKETS + i).otherwise(bucket)
+    if large:
+        piece = F.when(content.isin(large), F.pmod(F.xxhash64(F.col(key)), F.lit(PIECES))).otherwise(piece)
+    docs = docs.withColumns({"old_shard": old_shard.cast("int"), "bucket": bucket.cast("int"), "piece": piece.cast("int")}).drop("shard", "first_slot")
     sizes = docs.groupBy(*_BLOCK).agg(F.sum(text_bytes(text)).alias("bytes"), F.count("*").alias("rows"))
     dealt = deal_blocks([tuple(r) for r in sizes.collect()], shards, capacities)
     schema = "old_shard int, bucket int, piece int, shard int, first_slot long"
-    # At most BUCKETS * PIECES rows for each old shard.
+    # At most BUCKETS * PIECES rows for each old shard, and PIECES for each large text in it.
     return docs.join(F.broadcast(docs.sparkSession.createDataFrame(dealt, schema)), _BLOCK)
 
 

@@ -135,6 +135,20 @@ def test_resharding(docs, empty):
     assert resharding.reshard(empty, F.lit(0), 4).count() == 0
 
 
+def test_equal_texts_move_together(spark):
+    # Groups of copies of many sizes; only the last weighs more than a shard.
+    copies = [1] * 400 + [2, 3, 5, 8, 13, 21, 34, 55] * 5 + [900]
+    rows = [(f"text {i} " + "x" * 90,) for i, n in enumerate(copies) for _ in range(n)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string")
+    placed = resharding.reshard(docs, F.pmod(F.xxhash64("text"), F.lit(3)), 4).collect()
+    shards, sizes = defaultdict(set), defaultdict(int)
+    for r in placed:
+        shards[r.text].add(r.shard)
+        sizes[r.shard] += len(r.text) + 1
+    assert len(placed) == len(rows) and [t for t, found in shards.items() if len(found) > 1] == [rows[-1][0]]
+    assert max(sizes.values()) < 1.02 * min(sizes.values())
+
+
 def test_encoding_round_trip(docs):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     for i, r in _rows(bpe.decode(bpe.encode(docs, ranks), ranks)).items():
