@@ -119,10 +119,11 @@ def raw_append(spark: SparkSession, folder: str, out_dir: str | None = None) ->
 
 
 def raw_compaction(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Rewrites the raw table with exact copies merged, one folder per site."""
+    """Rewrites the raw table with exact copies merged, one folder per site; the
+    new files replace those of an earlier compaction once all are written."""
     base = out_dir or run_dir(spark, "raw_compaction")
     compacted = landing.compact_raw(raw_readings(spark, folder))
-    return landing.write_compacted(compacted, f"{base}/raw_readings")
+    return landing.write_compacted(compacted, f"{base}/compacted")
 
 
 def _append_cursor(advanced: DataFrame, log_dir: str, stamp: dt.datetime) -> DataFrame:

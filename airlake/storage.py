@@ -11,7 +11,7 @@ at a time may change a table.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +44,18 @@ def _mark(spark: SparkSession, path: str) -> None:
     fs.create(file).close()
 
 
+def new_version(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Has `write` fill a new folder below path, which current_version() names once it is complete."""
+    folder = f"{path}/{time.time_ns()}"
+    write(folder)
+    _mark(spark, f"{folder}/{_READY}")
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The newest complete folder that new_version() made below path."""
+    return max(folder for name in names(spark, path) if _has(spark, f"{(folder := f'{path}/{name}')}/{_READY}"))
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet table, partitioned by column `by` if one is given.

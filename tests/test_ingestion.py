@@ -5,6 +5,9 @@ import datetime as dt
 import json
 import os
 import shutil
+import time
+
+from pyspark.sql import functions as F
 
 from airlake.operators import staging
 from airlake.plans import ingestion, reports
@@ -70,6 +73,15 @@ def test_compaction_preserves_staging(spark, sf0001, scratch):
     assert_same_rows(spark_rows(staging.stage_readings(compacted)), spark_rows(staging.stage_readings(raw)))
 
 
+def test_unfinished_compaction_is_not_read(spark, sf0001, scratch):
+    raw = reports.raw_readings(spark, sf0001)
+    rows = landing.write_compacted(landing.compact_raw(raw), scratch).count()
+    # A compaction that stopped leaves a newer folder that was never declared complete.
+    raw.limit(3).withColumn("site", F.lit("X")).write.partitionBy("site").parquet(f"{scratch}/{time.time_ns()}")
+    assert landing.read_compacted(spark, scratch).count() == rows
+    assert landing.write_compacted(raw.limit(2), scratch).count() == 2
+
+
 def test_failed_site_keeps_its_cursor(spark):
     # Provider answers below are made up for the test.
     element = {"dt": 150, "main": {"aqi": 1}, "components": {p: 1.0 for p in POLLUTANTS}}

@@ -1,7 +1,9 @@
 """Time-series jobs checked against direct computations over the staged rows."""
 
+import collections
 import datetime as dt
 import math
+import random
 
 import pandas as pd
 import pytest
@@ -65,6 +67,45 @@ def test_rolling_window_handles_day_boundaries(spark):
     assert out["f"]["n_24h"] == 1
 
 
+def test_rolling_averages_brute_force(spark, sf0001, staged_pdf):
+    expected = collections.Counter()
+    for site, rows in staged_pdf.groupby("location"):
+        rows = rows.sort_values("epoch")
+        first = rows.epoch.searchsorted(rows.epoch - 86400, side="right")
+        last = rows.epoch.searchsorted(rows.epoch, side="right")
+        for at, a, b in zip(rows.epoch, first, last):
+            means = [round(rows[p].iloc[a:b].mean(), 6) for p in ("pm2_5", "no2")]
+            expected[site, at, b - a, *[None if pd.isna(m) else m for m in means]] += 1
+    found = audits.rolling_24h_avg(spark, sf0001).selectExpr(
+        "location", "unix_seconds(measurement_time)", "n_24h", "pm2_5_24h", "no2_24h"
+    )
+    found = sorted((tuple(r) for r in found.collect()), key=str)
+    expected = sorted(expected.elements(), key=str)
+    assert [r[:3] for r in found] == [r[:3] for r in expected]
+    for column in (3, 4):
+        assert [r[column] for r in found] == pytest.approx([r[column] for r in expected], abs=1e-5)
+
+
+def test_alerts_refreshed_around_changed_readings(spark):
+    rng = random.Random(5)
+    schema = "measurementid string, location string, measurement_time timestamp, pm2_5 double"
+    at = lambda hour: dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=hour)
+    # Some hours have two readings; values change between the two states.
+    rows = {f"m{i}": (f"m{i}", "XY"[i % 2], at(i // 3), rng.choice([10.0, 30.0, 40.0, None])) for i in range(240)}
+    limits = {"pm2_5": 25.0}
+    for ids in [range(100, 112), [0], [239], range(0, 240, 60), [50, 51]]:
+        earlier = spark.createDataFrame([r for i, r in rows.items() if int(i[1:]) not in ids or int(i[1:]) % 3], schema)
+        rows |= {f"m{i}": (*rows[f"m{i}"][:3], rng.choice([10.0, 30.0])) for i in ids}
+        stored = spark.createDataFrame(list(rows.values()), schema)
+        changed = spark.createDataFrame([rows[f"m{i}"] for i in ids], schema)
+        alerts = series.threshold_alerts(earlier, limits)
+        spans = series.alert_spans(alerts, stored, changed)
+        found = series.refreshed_alerts(alerts, stored, spans, limits)
+        whole = series.threshold_alerts(stored, limits).join(changed.select("location").distinct(), "location")
+        columns = ["location", "pollutant", "start_time", "end_time", "peak", "readings"]
+        assert sorted(map(tuple, found.select(columns).collect())) == sorted(map(tuple, whole.select(columns).collect()))
+
+
 def test_threshold_episodes_cross_midnight(spark):
     ts = lambda s: dt.datetime.fromisoformat(s).replace(tzinfo=dt.timezone.utc)
     values = [("2024-01-01T22:00:00", 30.0), ("2024-01-01T23:00:00", 40.0), ("2024-01-02T00:00:00", 35.0),
