@@ -75,7 +75,8 @@ def deal_blocks(blocks: list[tuple], shards: int, capacities: list[int] | None =
     """(old_shard, bucket, piece, shard, first slot) for blocks given as (old_shard, bucket, piece, bytes, rows).
 
     Largest first, each bucket goes where it fits and the flow still wants the
-    most bytes from its old shard.  A bucket above a sixty-fourth of a shard is
+    most bytes from its old shard.  A bucket above a sixty-fourth of a shard, or
+    above a whole one if a single text fills it (numbers from BUCKETS on), is
     dealt out piece by piece.  Capacities are equal unless given.
     """
     total = sum(b[3] for b in blocks)
@@ -88,7 +89,8 @@ def deal_blocks(blocks: list[tuple], shards: int, capacities: list[int] | None =
     units = []
     for pieces in buckets.values():
         size = sum(b[3] for b in pieces)
-        units += [(size, pieces)] if size * shards * 64 <= total else [(b[3], [b]) for b in pieces]
+        share = 1 if pieces[0][1] >= BUCKETS else 64
+        units += [(size, pieces)] if size * shards * share <= total else [(b[3], [b]) for b in pieces]
     units.sort(key=lambda u: (-u[0], u[1][0][:3]))
     wanted = cheapest_flow(supply, capacities)
     room = list(capacities)
@@ -113,28 +115,30 @@ def reshard(
     old_shard numbers the shard that holds a row now, from 0.  A row weighs its
     text's UTF-8 bytes plus one; a null text has none.  Rows with equal texts
     stay in one shard if they were in one, unless together they weigh more than
-    the smallest new shard holds.  Nulls in `key` are allowed; repeated rows are
+    an average new shard holds.  Nulls in `key` are allowed; repeated rows are
     kept.  An empty table gives an empty result.  Columns of docs with the new
     names are replaced.
     """
-    content = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
-    weights = docs.groupBy(content.alias("content")).agg(F.sum(text_bytes(text)).alias("bytes"))
-    total = docs.agg(F.sum(text_bytes(text))).first()[0] or 0
-    # Fewer than total / least texts can weigh so much.
-    least = min(capacities or equal_capacities(total, shards))
-    large = [r.content for r in weights.where(F.col("bytes") > least).collect()] if least else []
-    # A large text has a bucket of its own, in pieces by key; the others are told apart by content alone.
-    bucket, piece = F.pmod(F.shiftright(content, 20), F.lit(BUCKETS)), F.pmod(F.shiftright(content, 40), F.lit(PIECES))
-    for i, value in enumerate(large):
-        bucket = F.when(content == value, BUCKETS + i).otherwise(bucket)
-    if large:
-        piece = F.when(content.isin(large), F.pmod(F.xxhash64(F.col(key)), F.lit(PIECES))).otherwise(piece)
-    docs = docs.withColumns({"old_shard": old_shard.cast("int"), "bucket": bucket.cast("int"), "piece": piece.cast("int")}).drop("shard", "first_slot")
+    spark = docs.sparkSession
+    docs = docs.withColumns({"old_shard": old_shard.cast("int"), "bucket": F.xxhash64(F.coalesce(F.col(text), F.lit("")))})
+    weights = docs.groupBy("bucket").agg(F.sum(text_bytes(text)).alias("bytes"))
+    total = weights.agg(F.sum("bytes")).first()[0] or 0
+    # Fewer than 64 * shards texts weigh so much.  Each has a bucket of its own, in pieces by key.
+    large = weights.where(F.col("bytes") * (shards * 64) > total).select("bucket").orderBy("bucket").collect()
+    large = spark.createDataFrame([(r.bucket, BUCKETS + i) for i, r in enumerate(large)], "bucket long, first_slot int")
+    docs = docs.drop("shard", "first_slot").join(F.broadcast(large), "bucket", "left")
+    by_text, by_key = (F.pmod(x, F.lit(PIECES)) for x in (F.shiftright("bucket", 40), F.xxhash64(F.col(key))))
+    docs = docs.withColumns(
+        {
+            "piece": F.when(F.col("first_slot").isNull(), by_text).otherwise(by_key).cast("int"),
+            "bucket": F.coalesce("first_slot", F.pmod(F.shiftright("bucket", 20), F.lit(BUCKETS))).cast("int"),
+        }
+    ).drop("first_slot")
     sizes = docs.groupBy(*_BLOCK).agg(F.sum(text_bytes(text)).alias("bytes"), F.count("*").alias("rows"))
     dealt = deal_blocks([tuple(r) for r in sizes.collect()], shards, capacities)
     schema = "old_shard int, bucket int, piece int, shard int, first_slot long"
     # At most BUCKETS * PIECES rows for each old shard, and PIECES for each large text in it.
-    return docs.join(F.broadcast(docs.sparkSession.createDataFrame(dealt, schema)), _BLOCK)
+    return docs.join(F.broadcast(spark.createDataFrame(dealt, schema)), _BLOCK)
 
 
 def text_bytes(text: str = "text") -> Column:
