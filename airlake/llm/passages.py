@@ -4,8 +4,8 @@ A passage is repeated where `least` words in a row also stand in a document with
 a smaller key.  Half as many words make a block: whatever the repeat, it covers
 one of the blocks that follow each other in the earlier document without
 overlap.  Those blocks are the anchors.  Every document's rolling windows are
-looked up among them; around hits, and only there, whole windows are compared
-exactly and so extend the anchor to the full length of the repeat.
+looked up among them; around hits, and only there, whole windows are compared by
+their 64-bit hashes, and those found make up the full length of the repeat.
 """
 
 from __future__ import annotations
