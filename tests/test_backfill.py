@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from airlake.operators import repair
-from airlake.plans import backfill
+from airlake.plans import backfill, updates
 from airlake.plans.warehouse import Warehouse
 from airlake.schemas import DEFAULT_START_EPOCH as START
-from airlake.schemas import LOCATIONS_SCHEMA, POLLUTANTS, RAW_SCHEMA
+from airlake.schemas import LOCATIONS_SCHEMA, POLLUTANTS, RAW_SCHEMA, RULES_SCHEMA
 from airlake.sources.fetch import FETCHED_SCHEMA
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -114,3 +114,17 @@ def test_sites_that_swapped_names_are_asked_for_by_their_catalog_names(spark, fo
     warehouse.renames.replace(spark.createDataFrame([("A", "B"), ("B", "A")], "old string, new string"))
     found = _gaps(backfill.backfill_run(spark, folder, START + 6 * HOUR, provider, f"{tmp_path}/out"))
     assert found == [("A", 1, 5, 5, False, 0), ("B", 0, 0, 1, True, 1), ("B", 2, 3, 2, True, 1), ("B", 5, 5, 1, True, 0), ("C", 0, 5, 6, False, 0)]
+
+
+def test_scheduled_updates_after_a_swap_of_names(spark, folder, tmp_path):
+    marks = [(site, START + 4 * HOUR, dt.datetime(2021, 1, 1)) for site in "ABC"]
+    spark.createDataFrame(marks, "location string, last_ingested_at long, updated_at timestamp").write.parquet(f"{folder}/ingest_cursor.parquet")
+    spark.createDataFrame([(1, "fact", "measurementid", "unique", "error", None)], RULES_SCHEMA).write.parquet(f"{folder}/check_rules.parquet")
+    warehouse, provider = Warehouse(f"{tmp_path}/out"), _Provider(spark, down=["B", "C"])
+    warehouse.renames.replace(spark.createDataFrame([("A", "B"), ("B", "A")], "old string, new string"))
+    for asked in (["A", "B", "C"], ["B", "C"]):
+        provider.asked = []
+        updates.hourly_update(spark, folder, START + 8 * HOUR, provider, f"{tmp_path}/out")
+        assert sorted(site for site, _, _ in provider.asked) == asked
+        # Hours 4, 6 and 8 for the site that the catalog calls A, which had hour 4 already.
+        assert_same_rows(spark_rows(warehouse.fact(spark).groupBy("location").count()), [("A", 1), ("B", 5)])
