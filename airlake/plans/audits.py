@@ -12,7 +12,7 @@ from airlake.sources.tables import locations, raw_readings
 
 
 def _staged(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_readings(raw_readings(spark, folder))
+    return staging.stage_readings(raw_readings(spark, folder), keep_day=True)
 
 
 def raw_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
