@@ -35,7 +35,7 @@ def test_staging_gathers_the_readings_of_a_day(spark, sf0001, spread):
     assert days.select("task").distinct().count() > 1
 
 
-SHUFFLES = {"threshold_alerts": 2}
+SHUFFLES = {"threshold_alerts": 2, "gap_interpolation": 2}
 
 
 @pytest.mark.parametrize("job", SHUFFLES)
