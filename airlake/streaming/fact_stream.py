@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlake.functions import ts_month
 from airlake.operators import daily, facts, staging
 from airlake.plans.warehouse import daily_table
 from airlake.schemas import RAW_SCHEMA
@@ -76,9 +75,8 @@ def stream_daily_avg(
     report = daily_table(f"{state_dir}/daily_pollution")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        staged = staging.stage_readings(batch, keep_ingest_end=True)
-        months = [r["m"] for r in staged.select(ts_month("measurement_time").alias("m")).distinct().collect()]
-        facts.merge_into_fact(staged, fact_path, "month")
+        months = staging.reading_months(batch)
+        facts.merge_readings(staging.stage_readings(batch, keep_ingest_end=True), fact_path, "month")
         table = facts.fact_table(fact_path, "month")
         touched = table.read(spark).where(table.within(months))
         report.replace(daily.daily_pollution_all(touched).withColumn("month", F.trunc("date", "month")), months)
