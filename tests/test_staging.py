@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from airlake.operators import staging
+from airlake.operators import profiles, staging
 from airlake.plans import audits, reports
 from airlake.plans import sql
 from airlake.schemas import STAGED_COLUMNS
@@ -42,3 +42,12 @@ SHUFFLES = {"threshold_alerts": 2, "gap_interpolation": 2}
 def test_readings_gathered_by_day_are_not_shuffled_again(spark, sf0001, job):
     plan = getattr(audits, job)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == SHUFFLES[job]
+
+
+def test_distinct_readings_of_small_days_are_not_estimated_short(spark):
+    # Made up for the test: 500 days of one site with 24 readings each.
+    raw = spark.range(500 * 24).select(
+        F.lit("readings_Site1_0-1.parquet").alias("source_file"), F.lit("1").alias("lon"), F.lit("2").alias("lat"), (F.col("id") * 3600).cast("string").alias("time")
+    )
+    found = profiles.distinct_readings_approx(raw)
+    assert found.where("distinct_keys = 24").count() == found.count() == 500
