@@ -1,7 +1,8 @@
 """How jobs share their work out: the number of tasks, and how often readings are read and moved."""
 
-from airlake.operators import staging
+from airlake.operators import facts, staging
 from airlake.sources.tables import raw_readings
+from airlake.storage import StoredTable
 
 
 def plan(df, capsys):
@@ -15,3 +16,13 @@ def test_tasks_of_staging_grow_with_the_rows(spark, sf0001, monkeypatch):
     raw = raw_readings(spark, sf0001)
     monkeypatch.setattr(staging, "TASK_ROWS", 100)
     assert staging.stage_readings(raw).rdd.getNumPartitions() > raw.count() // 100
+
+
+def test_tasks_of_a_merge_grow_with_new_and_stored_rows(spark, sf0001, scratch, monkeypatch):
+    staged = staging.stage_readings(raw_readings(spark, sf0001), keep_ingest_end=True)
+    rows = facts.merge_readings(staged, scratch + "/fact", "month").inserted
+    tasks, prepare = [], StoredTable.prepare
+    monkeypatch.setattr(StoredTable, "prepare", lambda table, df: tasks.append(df.rdd.getNumPartitions()) or prepare(table, df))
+    monkeypatch.setattr(staging, "TASK_ROWS", 100)
+    assert facts.merge_readings(staged, scratch + "/fact", "month") == (0, 0, 0)
+    assert tasks == [1 + 2 * rows // 100]
