@@ -1,5 +1,7 @@
 """How jobs share their work out: the number of tasks, and how often readings are read and moved."""
 
+import pyarrow.parquet as pq
+
 from airlake.operators import facts, staging
 from airlake.sources.tables import raw_readings
 from airlake.storage import StoredTable
@@ -26,3 +28,10 @@ def test_tasks_of_a_merge_grow_with_new_and_stored_rows(spark, sf0001, scratch,
     monkeypatch.setattr(staging, "TASK_ROWS", 100)
     assert facts.merge_readings(staged, scratch + "/fact", "month") == (0, 0, 0)
     assert tasks == [1 + 2 * rows // 100]
+
+
+def test_stored_digests_are_packed(spark, sf0001, scratch, tmp_path):
+    facts.build_fact(staging.stage_readings(raw_readings(spark, sf0001), keep_ingest_end=True), scratch + "/fact", "month")
+    file = next(tmp_path.glob("fact/month=*/*.parquet"))
+    column = pq.ParquetFile(file).metadata.row_group(0).column(0)
+    assert column.path_in_schema == "measurementid" and column.compression == "ZSTD"
