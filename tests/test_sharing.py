@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 
 from airlake.operators import facts, staging
+from airlake.plans import reports
 from airlake.sources.tables import raw_readings
 from airlake.storage import StoredTable
 
@@ -35,3 +36,7 @@ def test_stored_digests_are_packed(spark, sf0001, scratch, tmp_path):
     file = next(tmp_path.glob("fact/month=*/*.parquet"))
     column = pq.ParquetFile(file).metadata.row_group(0).column(0)
     assert column.path_in_schema == "measurementid" and column.compression == "ZSTD"
+
+
+def test_yearly_change_reads_the_readings_once(spark, sf0001, capsys):
+    assert plan(reports.daily_yoy_change(spark, sf0001), capsys).count("FileScan") == 1
