@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airlake.functions import epoch_date, integer_text
 from airlake.operators.reshape import unpivot_structs
-from airlake.operators.staging import RAW_KEY, drop_null_keys, preference, with_batch
+from airlake.operators.staging import DAY_NUMBER, RAW_KEY, by_day, drop_null_keys, preference, with_batch
 from airlake.schemas import POLLUTANTS
 
 
@@ -15,13 +15,15 @@ def report_restatements(raw: DataFrame, lag: int = 7) -> DataFrame:
     """Daily averages as first reported, `lag` days after the date's start, and as they stand now.
 
     Both reports keep one version of each reading, the preferred one of those
-    known at the time.  The versions come from one pass over the raw rows."""
-    rows = drop_null_keys(with_batch(raw)).withColumn("date", epoch_date(integer_text("time"))).where("date is not null")
+    known at the time.  The versions come from one pass over the raw rows, and are
+    averaged where the day's rows have been gathered."""
+    dated = drop_null_keys(with_batch(raw)).withColumn("date", epoch_date(integer_text("time"))).where("date is not null")
+    rows = by_day(dated.select(*RAW_KEY, "date", "loaded_at", "ingest_end", "aqi", *POLLUTANTS), raw.count())
     version = F.struct(*preference(F.col("ingest_end"), integer_text("aqi")))
     early = F.unix_micros("loaded_at") < (F.unix_date("date") + lag).cast("bigint") * 86_400_000_000
-    kept = rows.groupBy(*RAW_KEY, "date").agg(F.min(version).alias("now"), F.min(F.when(early, version)).alias("first"))
+    kept = rows.groupBy(DAY_NUMBER, *RAW_KEY, "date").agg(F.min(version).alias("now"), F.min(F.when(early, version)).alias("first"))
     values = lambda p: [F.avg(f"first.{p}").alias("first_avg"), F.avg(f"now.{p}").alias("current_avg"), F.count(f"first.{p}").alias("first_n"), F.count(f"now.{p}").alias("current_n")]
-    daily = kept.groupBy("date", "location").agg(*[F.struct(*values(p)).alias(p) for p in POLLUTANTS])
+    daily = kept.groupBy(DAY_NUMBER, "date", "location").agg(*[F.struct(*values(p)).alias(p) for p in POLLUTANTS])
     return unpivot_structs(daily, ["date", "location"], POLLUTANTS).where("first_n + current_n > 0")
 
 

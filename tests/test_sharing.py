@@ -2,7 +2,7 @@
 
 import pyarrow.parquet as pq
 
-from airlake.operators import facts, staging
+from airlake.operators import facts, staging, trends
 from airlake.plans import reports
 from airlake.sources.tables import raw_readings
 from airlake.storage import StoredTable
@@ -38,5 +38,9 @@ def test_stored_digests_are_packed(spark, sf0001, scratch, tmp_path):
     assert column.path_in_schema == "measurementid" and column.compression == "ZSTD"
 
 
+def test_restatements_move_readings_once(spark, sf0001, capsys):
+    assert plan(trends.report_restatements(raw_readings(spark, sf0001)), capsys).count("Exchange") == 1
+
+
 def test_yearly_change_reads_the_readings_once(spark, sf0001, capsys):
     assert plan(reports.daily_yoy_change(spark, sf0001), capsys).count("FileScan") == 1
