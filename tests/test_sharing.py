@@ -44,3 +44,7 @@ def test_restatements_move_readings_once(spark, sf0001, capsys):
 
 def test_yearly_change_reads_the_readings_once(spark, sf0001, capsys):
     assert plan(reports.daily_yoy_change(spark, sf0001), capsys).count("FileScan") == 1
+
+
+def test_trend_compares_stored_averages(spark, sf0001, capsys):
+    assert "raw_readings" not in plan(reports.pollution_trend(spark, sf0001), capsys)
