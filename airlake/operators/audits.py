@@ -91,7 +91,8 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     been loaded: how many, in how many files, and how far behind at most.
 
     The running maximum is taken over load events (one row per location and
-    load time), not over readings, so the window holds one row per load."""
+    load time), not over readings, so the window holds one row per load.  Tasks
+    keep these events in memory and let the readings pass by unsorted."""
     t = integer_text("time")
     rows = raw.where(t.isNotNull()).select(
         file_location("source_file").alias("location"), "source_file", "loaded_at", t.alias("t")
@@ -102,7 +103,7 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     )
     loads = loads.withColumn("_prev_max", F.max("_load_max").over(before)).drop("_load_max")
     late = (
-        rows.join(loads, ["location", "loaded_at"])
+        rows.join(loads.hint("shuffle_hash"), ["location", "loaded_at"])
         .where(F.col("t") < F.col("_prev_max"))
         .withColumn("behind", F.col("_prev_max") - F.col("t"))
     )

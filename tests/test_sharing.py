@@ -2,7 +2,7 @@
 
 import pyarrow.parquet as pq
 
-from airlake.operators import facts, staging, trends
+from airlake.operators import audits, facts, staging, trends
 from airlake.plans import reports
 from airlake.sources.tables import raw_readings
 from airlake.storage import StoredTable
@@ -48,3 +48,8 @@ def test_yearly_change_reads_the_readings_once(spark, sf0001, capsys):
 
 def test_trend_compares_stored_averages(spark, sf0001, capsys):
     assert "raw_readings" not in plan(reports.pollution_trend(spark, sf0001), capsys)
+
+
+def test_late_arrivals_do_not_sort_the_readings(spark, sf0001, capsys):
+    text = plan(audits.late_arrivals(raw_readings(spark, sf0001)), capsys)
+    assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
