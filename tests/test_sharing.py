@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 
 from airlake.operators import audits, facts, staging, trends
 from airlake.plans import reports
+from airlake.sources import landing
 from airlake.sources.tables import raw_readings
 from airlake.storage import StoredTable
 
@@ -53,3 +54,7 @@ def test_trend_compares_stored_averages(spark, sf0001, capsys):
 def test_late_arrivals_do_not_sort_the_readings(spark, sf0001, capsys):
     text = plan(audits.late_arrivals(raw_readings(spark, sf0001)), capsys)
     assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_compaction_moves_rows_once(spark, sf0001, capsys):
+    assert plan(landing.compact_raw(raw_readings(spark, sf0001)), capsys).count("Exchange") == 1
