@@ -42,7 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, 4 bytes each, and whether decoding them gives the text back."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    done = bpe.decode(bpe.encode(docs, ranks), ranks)
+    # The ids are written first, so that a task needs memory for one Python worker at a time.
+    done = bpe.decode(stored(bpe.encode(docs, ranks), "ids"), ranks)
     exact = F.col("data") == F.coalesce("text", F.lit("")).cast("binary")
     return done.select("doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", exact.alias("exact"))
 

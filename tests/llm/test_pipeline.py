@@ -24,3 +24,12 @@ def test_good_documents_come_through_once(spark, tmp_path):
 
 def test_no_documents(spark, tmp_path):
     assert _run(spark, str(tmp_path / "in"), []) == []
+
+
+def test_ids_are_written_before_they_are_decoded(spark, capsys):
+    docs = spark.createDataFrame([(1, "en", "web", "two words")], "doc_id long, lang string, source string, text string")
+    done = corpus_pipeline.encode_texts(spark, docs, "")
+    capsys.readouterr()
+    done.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert done.first()["exact"]
