@@ -50,7 +50,7 @@ def stream_to_fact(
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        facts.merge_readings(staging.stage_readings(batch, keep_ingest_end=True), fact_path, grain)
+        facts.merge_raw(batch, fact_path, grain)
 
     _run(_raw_stream(spark, raw_dir, max_files_per_trigger), upsert, checkpoint_dir, "stream_to_fact")
     return facts.fact_rows(facts.read_fact(spark, fact_path, grain))
@@ -76,7 +76,7 @@ def stream_daily_avg(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         months = staging.reading_months(batch)
-        facts.merge_readings(staging.stage_readings(batch, keep_ingest_end=True), fact_path, "month")
+        facts.merge_raw(batch, fact_path, "month")
         table = facts.fact_table(fact_path, "month")
         touched = table.read(spark).where(table.within(months))
         report.replace(daily.daily_pollution_all(touched).withColumn("month", F.trunc("date", "month")), months)

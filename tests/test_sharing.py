@@ -1,12 +1,15 @@
 """How jobs share their work out: the number of tasks, and how often readings are read and moved."""
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from airlake.operators import audits, facts, staging, trends
+from airlake import storage
+from airlake.operators import audits, facts, quality, staging, trends
 from airlake.plans import reports
 from airlake.sources import landing
 from airlake.sources.tables import raw_readings
 from airlake.storage import StoredTable
+from tests.helpers import assert_same_rows, spark_rows
 
 
 def plan(df, capsys):
@@ -58,3 +61,30 @@ def test_late_arrivals_do_not_sort_the_readings(spark, sf0001, capsys):
 
 def test_compaction_moves_rows_once(spark, sf0001, capsys):
     assert plan(landing.compact_raw(raw_readings(spark, sf0001)), capsys).count("Exchange") == 1
+
+
+def test_a_merge_shuffles_new_rows_once_and_moves_new_partitions(spark, sf0001, scratch, monkeypatch):
+    raw = raw_readings(spark, sf0001)
+    before = F.col("loaded_at") < "2024-01-01"
+    facts.merge_raw(raw.where(before), scratch + "/fact", "month")
+    months = lambda: set(storage.names(spark, scratch + "/fact"))
+    old, written = months(), []
+    write = storage.StoredTable.write
+    monkeypatch.setattr(storage.StoredTable, "write", lambda table, rows, keep_others=False: written.append(rows.select("month").distinct().count()) or write(table, rows, keep_others))
+    monkeypatch.setattr(facts, "stage_readings", None)  # would shuffle them by itself
+    facts.merge_raw(raw.where(~before), scratch + "/fact", "month")
+    assert months() > old and sum(written) <= len(old)
+    found = facts.fact_rows(facts.read_fact(spark, scratch + "/fact", "month"))
+    assert_same_rows(spark_rows(found), spark_rows(staging.stage_readings(raw)))
+
+
+def test_unique_values_of_stored_tables_are_told_by_their_hashes(spark, monkeypatch):
+    rules = spark.createDataFrame(
+        [(1, "fact", "a", "unique", "error", None), (2, "fact", "b", "unique", "warn", None)],
+        "rule_id bigint, target string, column_name string, test string, severity string, accepted_values array<bigint>",
+    )
+    table = spark.createDataFrame([("x", 1), ("y", 1), (None, 2), (None, 2), ("z", None)], "a string, b int")
+    compared, check = [], quality.check_unique
+    monkeypatch.setattr(quality, "check_unique", lambda df, column: compared.append(column) or check(df, column))
+    found = quality.quality_report({"fact": table}, rules, stored=True).collect()
+    assert {r.rule_id: (r.failures, r.status) for r in found} == {1: (0, "pass"), 2: (2, "warn")} and compared == ["b"]
