@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from airlake.llm import bitmaps, words
 from airlake.llm.components import connected
-from airlake.llm.storage import small_batches, stored
+from airlake.llm.storage import passing_tables, small_batches, stored
 
 #: Least hashes that make a tile, and tiles for each set: sets with a similarity of 0.75
 #: meet in at least one with a probability of 1 - 1e-8, and more similar ones more surely.
@@ -137,7 +137,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, least: float = 0.75, text: str
     give a row.
     """
     small_batches(docs.sparkSession)
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    with passing_tables(docs.sparkSession):
+        found = stored(_classes(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), n, least), "classes", lasting=True)
+    return found.withColumnRenamed("key", key)
+
+
+def _classes(docs: DataFrame, n: int, least: float) -> DataFrame:
+    """near_duplicates() of documents (key, text)."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, first, hashes in _sets(batches, n):
@@ -189,4 +195,4 @@ def near_duplicates(docs: DataFrame, n: int = 5, least: float = 0.75, text: str
     classes = stored(sets.select("set_id", "key").join(known.toDF("key", "name"), "key", "left").select("set_id", F.coalesce("name", "key").alias("component")), "classes")
     found = described.select("key", "size", F.when(F.col("size") > 0, F.col("set_id")).alias("set_id")).join(classes, "set_id", "left")
     own = F.when(F.col("key").isNotNull(), F.coalesce("component", "key"))
-    return found.select(F.col("key").alias(key), F.col("size").alias("n_shingles"), own.alias("component_id"))
+    return found.select("key", F.col("size").alias("n_shingles"), own.alias("component_id"))

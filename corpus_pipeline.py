@@ -2,7 +2,8 @@
 
 Each stage is a function of (spark, docs, folder) that returns the next stage's
 documents; run() writes every stage's result before the next one reads it, so a
-lost executor costs no more than the stage at hand.
+lost executor costs no more than the stage at hand.  What a stage has written on
+its way is removed when it ends.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.llm import bpe, mixing, privacy, quality, similarity
-from airlake.llm.storage import stored
+from airlake.llm.storage import FREE_SHUFFLES, passing_tables, stored
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,7 +36,10 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat, keep or leave out documents so that sources share the words at weights 5, 2 and 1."""
+    """Repeat, keep or leave out documents so that sources share the words at weights 5, 2 and 1.
+
+    From here on the session frees shuffle files when a query ends, as this one moves all texts."""
+    spark.conf.set(FREE_SHUFFLES, True)
     return _with_lengths(mixing.emit(docs, stored(mixing.mix(docs, [5, 2, 1]), "mix")), docs)
 
 
@@ -66,5 +70,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents below folder."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        with passing_tables(spark):
+            docs = stored(stage(spark, docs, folder), name.replace(" ", "-"), lasting=True)
     return docs

@@ -1,8 +1,10 @@
 """The corpus pipeline from documents to token ids, on documents made up for this test."""
 
+import pathlib
 import random
 
 import corpus_pipeline
+from airlake.session import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, taken int, epoch int"
 
@@ -33,3 +35,12 @@ def test_ids_are_written_before_they_are_decoded(spark, capsys):
     done.explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
     assert done.first()["exact"]
+
+
+def test_only_the_stages_results_stay_on_disk(spark, tmp_path):
+    base = pathlib.Path(shared_dir(spark).removeprefix("file:")) / "airlake"
+    earlier = set(base.glob("*"))
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randint(0, 5000)}" for _ in range(120)) for _ in range(4)]
+    assert len(_run(spark, str(tmp_path / "in"), texts)) == 4
+    assert {f.name.rsplit("-", 1)[0] for f in set(base.glob("*")) - earlier} == {name.replace(" ", "-") for name, _ in corpus_pipeline.STAGES}
