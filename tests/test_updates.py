@@ -180,6 +180,24 @@ def test_renames_in_existing_tables(spark, sf0001, scratch):
     _assert_equal_to_full_build(spark, warehouse, raw, {a: c, b: a})
 
 
+def test_a_rename_keeps_others_in_months_new_to_the_site(spark, scratch):
+    day = 86400
+    merged = [("A", 1, 1, 0, 1.0), ("B", 1, 1, 0, 2.0), ("B", 1, 1, 40 * day, 3.0)]
+    Warehouse(f"{scratch}/out").merge(_raw(spark, merged))
+    _raw(spark, [*merged, ("A", 2, 2, 41 * day, 4.0)]).write.parquet(f"{scratch}/raw_readings.parquet")
+    found = updates.site_rename(spark, scratch, {"A": "C"}, out_dir=f"{scratch}/out")
+    assert sorted((r.location, r.co) for r in found.collect()) == [("B", 2.0), ("B", 3.0), ("C", 1.0), ("C", 4.0)]
+
+
+def test_what_is_left_of_withdrawn_readings(spark):
+    # Two versions of a reading, one that only the withdrawn load has, one without a usable time, and one that isn't concerned.
+    gone = _raw(spark, [("A", 3, 3, 0, 1.0), ("A", 3, 3, 60, 1.0), ("A", 3, 3, "never", 1.0)])
+    left = _raw(spark, [("A", 1, 1, 0, 2.0), ("A", 2, 2, 0, 3.0), ("A", 1, 1, "never", 4.0), ("A", 1, 1, 120, 5.0)])
+    found = staging.versions_left(gone, left).collect()
+    assert sorted((r.stands, r.co or 0.0, r.ingest_end or 0) for r in found) == [(False, 0.0, 0), (True, 3.0, 2), (True, 4.0, 1)]
+    assert staging.versions_left(gone.limit(0), left).count() == 0
+
+
 def warehouse_sites(raw):
     return staging.drop_null_keys(staging.with_batch(raw)).select("location").distinct()
 
