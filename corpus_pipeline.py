@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.llm import bpe, mixing, privacy, quality, similarity
-from airlake.llm.storage import FREE_SHUFFLES, passing_tables, stored
+from airlake.llm.storage import passing_tables, stored
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,10 +36,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat, keep or leave out documents so that sources share the words at weights 5, 2 and 1.
-
-    From here on the session frees shuffle files when a query ends, as this one moves all texts."""
-    spark.conf.set(FREE_SHUFFLES, True)
+    """Repeat, keep or leave out documents so that sources share the words at weights 5, 2 and 1."""
     return _with_lengths(mixing.emit(docs, stored(mixing.mix(docs, [5, 2, 1]), "mix")), docs)
 
 

@@ -119,6 +119,25 @@ def test_mixed_documents_keep_columns_of_any_name(spark):
     assert len(emitted) > 2 and {tuple(r)[3:] for r in emitted} == {(77, 5, 6)}
 
 
+def test_a_mix_takes_what_it_says_and_leaves_texts_in_place(spark):
+    # Made-up texts; source x stops at three times its size, y and z end within a document.
+    texts = [(i, " ".join(f"{'xyz'[i % 3]}{i}w{j}" for j in range(i % 7)), "xyz"[i % 3] if i % 9 else None) for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    mixed = mixing.mix(docs, [5, 2, 1], seed=3)
+    emitted = mixing.emit(docs, mixed, seed=3)
+    words = Counter()
+    for r in emitted.collect():
+        words[r.doc_id] += len(r.text.split())
+        assert texts[r.doc_id][1].startswith(r.text)
+    assert words == {r.doc_id: r.taken for r in mixed.collect() if r.taken}
+    # What to take is sent to the documents, however many there are.
+    assert "strategy=broadcast" in emit_plan(docs, mixed)
+
+
+def emit_plan(docs, mixed):
+    return mixing.emit(docs, mixed)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_flow_moves_only_the_surplus():
     flow = resharding.cheapest_flow([10, 2, 6], [6, 6, 6])
     assert [sum(row) for row in flow] == [10, 2, 6] and sum(flow[i][i] for i in range(3)) == 14
